@@ -205,6 +205,14 @@ def current_opportunities(staged: DataFrame, target: DataFrame | None = None, **
     return CURRENT_OPPORTUNITIES.build(staged, target, **options)
 
 
+def raw_loaded_by(raw: DataFrame, loaded_at: dt.datetime, column: str = "extracted_at") -> DataFrame:
+    """The raw table as it stood after the loads up to ``loaded_at``.
+
+    Legacy rows without a load time predate every load and are included.
+    """
+    return raw.where(F.col(column).isNull() | (F.col(column) <= F.lit(loaded_at)))
+
+
 def dim_accounts(current: DataFrame) -> DataFrame:
     """Business attributes of every current account, stamps renamed."""
     return current.select(

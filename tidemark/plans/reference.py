@@ -22,8 +22,13 @@ def available() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.name != MODELS_FILE)
 
 
-def reference_sql(name: str) -> str:
-    """The complete reference query for ``name``: model CTEs, then the report."""
+def compose(query_text: str) -> str:
+    """A report query preceded by the model CTEs it reads."""
     models = _strip_comments((SQL_DIR / MODELS_FILE).read_text())
-    query = _strip_comments((SQL_DIR / f"{name}.sql").read_text()).strip().rstrip(";")
+    query = _strip_comments(query_text).strip().rstrip(";")
     return f"WITH {models.strip()}\nSELECT * FROM (\n{query}\n) AS report"
+
+
+def reference_sql(name: str) -> str:
+    """The complete reference query for ``name``: model CTEs, then the report."""
+    return compose((SQL_DIR / f"{name}.sql").read_text())

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -218,3 +219,101 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.seed_history(store, load(spark, data_dir, "opportunity_snapshots"))
     result = jobs.refresh_warehouse(store, REFRESH)
     return spark.createDataFrame(result.report, checks.REPORT_SCHEMA)
+
+
+# ------------------------------------------------------------ current state
+
+# Load time up to which the first build of opportunity current state ran.
+FIRST_BUILD_LOADS = dt.datetime(2026, 2, 7, 3, 0, tzinfo=UTC)
+# Lookback of the late-version-tolerant merge.
+MERGE_LOOKBACK = dt.timedelta(days=1)
+
+
+def two_run_current_opportunities(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lookback: dt.timedelta | None = None,
+    first_build: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Opportunity current state after a first build on the early loads and
+    an incremental merge over all loads, each written to the store.
+
+    ``first_build`` post-processes the first build before it is written
+    (for example to give it an older schema).
+    """
+    store = new_store(spark, data_dir)
+    raw = load(spark, data_dir, OPPORTUNITY.raw_table)
+    t1 = models.current_opportunities(models.stg_opportunities(models.raw_loaded_by(raw, FIRST_BUILD_LOADS)))
+    if first_build is not None:
+        t1 = first_build(t1)
+    store.write("current_opportunities", t1)
+    merged = models.current_opportunities(
+        models.stg_opportunities(raw), store.read("current_opportunities"), lookback=lookback
+    )
+    store.write("current_opportunities", merged)
+    return store.read("current_opportunities")
+
+
+def incremental_current_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return two_run_current_opportunities(spark, data_dir)
+
+
+def current_state_with_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
+    return two_run_current_opportunities(spark, data_dir, lookback=MERGE_LOOKBACK)
+
+
+def incremental_vs_rebuild_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys where the incrementally maintained state and a full rebuild disagree."""
+    incremental = two_run_current_opportunities(spark, data_dir)
+    rebuild = models.current_opportunities(models.stg_opportunities(load(spark, data_dir, OPPORTUNITY.raw_table)))
+    return state_diff(incremental, rebuild, "opportunity_id", "systemmodstamp")
+
+
+def state_diff(left: DataFrame, right: DataFrame, key: str, stamp: str) -> DataFrame:
+    """One row per key present on one side only or with differing values.
+
+    NULL keys match each other and NULL values compare equal; ``row_priority``
+    is ignored.  A full outer join on the key, so both sides shuffle once.
+    """
+    compared = [c for c in left.columns if c not in (key, "row_priority")]
+    l = left.select(*[F.col(c).alias(f"l_{c}") for c in [key, *compared]]).withColumn("l_here", F.lit(True))
+    r = right.select(*[F.col(c).alias(f"r_{c}") for c in [key, *compared]]).withColumn("r_here", F.lit(True))
+    joined = l.join(r, F.col(f"l_{key}").eqNullSafe(F.col(f"r_{key}")), "full_outer")
+    differs = F.lit(False)
+    for c in compared:
+        differs = differs | ~F.col(f"l_{c}").eqNullSafe(F.col(f"r_{c}"))
+    in_left = F.coalesce(F.col("l_here"), F.lit(False))
+    in_right = F.coalesce(F.col("r_here"), F.lit(False))
+    return joined.where((in_left != in_right) | differs).select(
+        F.when(in_left, F.col(f"l_{key}")).otherwise(F.col(f"r_{key}")).alias(key),
+        in_left.alias("in_incremental"),
+        in_right.alias("in_rebuild"),
+        F.col(f"l_{stamp}").alias("incremental_stamp"),
+        F.col(f"r_{stamp}").alias("rebuild_stamp"),
+    )
+
+
+# ------------------------------------------------------------ streaming
+
+
+def stream_ingest_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The opportunity export consumed as a file stream into the raw table."""
+    from tidemark.sources.tables import export_glob
+    from tidemark.streaming.ingest import stream_ingest
+
+    store = new_store(spark, data_dir)
+    feed = export_glob(data_dir, FEED_TABLES[OPPORTUNITY.sf_object])
+    stream_ingest(spark, store, OPPORTUNITY, feed, f"{store.root}/_stream_ingest")
+    return store.read(OPPORTUNITY.raw_table)
+
+
+def stream_current_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opportunity current state maintained from the raw loads read as a stream."""
+    from tidemark.sources.tables import export_glob
+    from tidemark.streaming.current_state import TABLE, stream_current_state
+
+    store = new_store(spark, None)
+    raw = export_glob(data_dir, OPPORTUNITY.raw_table)
+    stream_current_state(spark, store, raw, f"{store.root}/_stream_current")
+    return store.read(TABLE)
