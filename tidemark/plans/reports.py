@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark import session
 from tidemark.functions.casts import text_to_utc
 from tidemark.operators import quality as q
-from tidemark.plans import analytics, checks, hierarchy, models
+from tidemark.plans import analytics, checks, hierarchy, models, win_model
 from tidemark.sources.tables import load
 
 UTC = dt.timezone.utc
@@ -261,3 +261,8 @@ def cast_failure_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.quality_report(warehouse(spark, data_dir), DIAGNOSTICS_TIME)
+
+
+def win_likelihood_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = warehouse(spark, data_dir)
+    return win_model.score_open(w.current_opportunities, w.dim_accounts)
