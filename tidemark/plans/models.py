@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark import session
 from tidemark.functions import casts
 from tidemark.operators.current_state import RANK_COLUMN, incremental_merge, recency_order
 
@@ -274,6 +275,16 @@ class Warehouse:
             raise KeyError(name)
         return value
 
+    def materialized(self) -> "MaterializedWarehouse":
+        """The same models, each ranked model computed once and checkpointed.
+
+        For consumers that read every model several times (the check
+        report): the ranking windows and the fact join then run once, and
+        the checkpoints in the shared folder survive a lost executor.
+        """
+        return MaterializedWarehouse(self)
+
+
     @property
     def stg_accounts(self) -> DataFrame:
         return stg_accounts(self.raw_accounts)
@@ -305,3 +316,30 @@ class Warehouse:
     @property
     def fct_opportunities(self) -> DataFrame:
         return fct_opportunities(self.current_opportunities, self.dim_accounts)
+
+
+class MaterializedWarehouse:
+    """Checkpointed current state, dimension and fact of a ``Warehouse``."""
+
+    def __init__(self, base: Warehouse):
+        session.ensure_checkpoint_dir(base.raw_accounts.sparkSession)
+        self.raw_accounts = base.raw_accounts
+        self.raw_contacts = base.raw_contacts
+        self.raw_opportunities = base.raw_opportunities
+        self.history_snapshot = base.history_snapshot
+        self.stg_accounts = base.stg_accounts
+        self.stg_contacts = base.stg_contacts
+        self.stg_opportunities = base.stg_opportunities
+        self.current_accounts = current_accounts(self.stg_accounts).checkpoint(eager=True)
+        self.current_contacts = current_contacts(self.stg_contacts).checkpoint(eager=True)
+        self.current_opportunities = current_opportunities(self.stg_opportunities).checkpoint(eager=True)
+        self.dim_accounts = dim_accounts(self.current_accounts)
+        self.fct_opportunities = fct_opportunities(self.current_opportunities, self.dim_accounts).checkpoint(
+            eager=True
+        )
+
+    def __getitem__(self, name: str) -> DataFrame:
+        value = getattr(self, name, None)
+        if not isinstance(value, DataFrame):
+            raise KeyError(name)
+        return value

@@ -260,7 +260,7 @@ def cast_failure_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.quality_report(warehouse(spark, data_dir), DIAGNOSTICS_TIME)
+    return checks.quality_report(warehouse(spark, data_dir).materialized(), DIAGNOSTICS_TIME)
 
 
 def win_likelihood_model(spark: SparkSession, data_dir: str) -> DataFrame:
