@@ -6,45 +6,36 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# sign, integer digits, fraction digits, exponent of a Java number string.
-_NUMBER_TEXT = r"\A(-?)([0-9]+)(?:\.([0-9]*))?(?:[eE]([-+]?[0-9]+))?\z"
+
+def strip_zeros(text: Column) -> Column:
+    """Drop trailing fraction zeros and a bare trailing point: ``12.50 -> 12.5``."""
+    return F.regexp_replace(F.regexp_replace(text, r"(\.[0-9]*?)0+\z", "$1"), r"\.\z", "")
+
+
+def _via_decimal(text: Column, scale: int) -> Column:
+    return strip_zeros(text.try_cast(T.DecimalType(38, scale)).cast(T.StringType()))
 
 
 def plain_number_text(c: Column) -> Column:
     """A floating-point value as plain decimal text.
 
-    Spark prints doubles as Java does, so ``350000000.0`` becomes ``3.5E8``,
-    which the numeric guard of the typing layer would reject.  This shifts
-    the decimal point by the exponent and strips trailing zeros and a
-    trailing point, giving the shortest plain text that reads back as the
-    same value: ``350000000.0 -> '350000000'``, ``90.0 -> '90'``,
-    ``12.5 -> '12.5'``, ``1.0E-5 -> '0.00001'``.  NaN and infinities keep
-    their names.
+    Spark prints doubles as Java does, with the shortest digits that read
+    back as the same value, but switches to an exponent outside
+    ``[1e-3, 1e7)``: ``350000000.0`` prints as ``3.5E8``, which the numeric
+    guard of the typing layer would reject.  Plain forms only lose a
+    trailing ``.0``; exponent forms go through a decimal cast, which keeps
+    the same digits (``3.5E8 -> '350000000'``, ``1.0E-5 -> '0.00001'``).
+    Large values have at most 9 fraction digits and small ones at most 38,
+    so both decimal types hold them exactly; anything beyond keeps Java's
+    text.  NaN and infinities keep their names.
     """
     s = c.cast(T.StringType())
-    sign = F.regexp_extract(s, _NUMBER_TEXT, 1)
-    whole = F.regexp_extract(s, _NUMBER_TEXT, 2)
-    frac = F.regexp_extract(s, _NUMBER_TEXT, 3)
-    exp = F.coalesce(F.nullif(F.regexp_extract(s, _NUMBER_TEXT, 4), F.lit("")).cast("int"), F.lit(0))
-    digits = F.concat(whole, frac)
-    point = F.length(whole) + exp
-    n = F.length(digits)
-    int_part = (
-        F.when(point >= n, F.concat(digits, F.repeat(F.lit("0"), point - n)))
-        .when(point <= 0, F.lit("0"))
-        .otherwise(F.substring(digits, F.lit(1), point))
-    )
-    frac_part = (
-        F.when(point >= n, F.lit(""))
-        .when(point <= 0, F.concat(F.repeat(F.lit("0"), -point), digits))
-        .otherwise(F.substring(digits, point + 1, n))
-    )
-    int_part = F.regexp_replace(int_part, r"\A0+(?=[0-9])", "")
-    frac_part = F.regexp_replace(frac_part, r"0+\z", "")
-    text = F.concat(
-        sign, int_part, F.when(frac_part != "", F.concat(F.lit("."), frac_part)).otherwise(F.lit(""))
+    return (
+        F.when(c.isNull(), F.lit(None).cast(T.StringType()))
+        .when(~s.contains("E"), F.regexp_replace(s, r"\.0\z", ""))
+        .when(s.rlike(r"E[0-9]"), F.coalesce(_via_decimal(s, 9), _via_decimal(s, 0), s))
+        .otherwise(F.coalesce(_via_decimal(s, 38), s))
     )
-    return F.when(c.isNull(), F.lit(None).cast("string")).when(s.rlike(_NUMBER_TEXT), text).otherwise(s)
 
 
 def as_raw_text(c: Column, dtype: T.DataType) -> Column:
@@ -59,7 +50,7 @@ def as_raw_text(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
         return plain_number_text(c)
     if isinstance(dtype, T.DecimalType):
-        return plain_number_text(c.cast(T.StringType()))
+        return strip_zeros(c.cast(T.StringType()))
     if isinstance(dtype, (T.StructType, T.MapType, T.ArrayType)):
         return F.to_json(c, {"ignoreNullFields": "false"})
     return c.cast(T.StringType())
