@@ -155,8 +155,11 @@ class CurrentModel:
 
     @property
     def order(self) -> list[Column]:
-        tiebreak = [c for c in self.columns if c not in (self.key, "systemmodstamp", "extracted_at")]
-        return recency_order("systemmodstamp", "extracted_at", tiebreak)
+        """Newest stamp, then newest load.  Rows tied on both are equally
+        current and any one may win; ordering by nothing else keeps the
+        window's inputs to the columns a consumer reads, so Parquet scans
+        stay pruned."""
+        return recency_order("systemmodstamp", "extracted_at")
 
     def build(
         self,

@@ -3,7 +3,10 @@
 Each function takes a session and the folder holding the raw tables
 (``raw_accounts``, ``raw_contacts``, ``raw_opportunities``), the snapshot
 history and the source exports as Parquet, builds the models it needs as a
-first build, and returns the report as a lazy DataFrame.  The dates they
+first build, and returns the report as a lazy DataFrame.  Fact reports that
+never read the account name take current opportunities directly: the fact
+has exactly their rows and columns plus that name, so the result is the
+same and the account ranking is not planned twice.  The dates they
 use are the reporting parameters of the daily cycle they describe; the
 underlying functions in ``analytics`` and ``checks`` take any date.
 """
@@ -95,29 +98,29 @@ def fct_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_amount_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     w = warehouse(spark, data_dir)
-    return analytics.open_amount_by(w.fct_opportunities, w.dim_accounts, "industry")
+    return analytics.open_amount_by(w.current_opportunities, w.dim_accounts, "industry")
 
 
 def open_amount_by_account_type(spark: SparkSession, data_dir: str) -> DataFrame:
     w = warehouse(spark, data_dir)
-    return analytics.open_amount_by(w.fct_opportunities, w.dim_accounts, "account_type")
+    return analytics.open_amount_by(w.current_opportunities, w.dim_accounts, "account_type")
 
 
 def open_amount_by_billing_country(spark: SparkSession, data_dir: str) -> DataFrame:
     w = warehouse(spark, data_dir)
-    return analytics.open_amount_by(w.fct_opportunities, w.dim_accounts, "billing_country")
+    return analytics.open_amount_by(w.current_opportunities, w.dim_accounts, "billing_country")
 
 
 def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.sales_kpis(warehouse(spark, data_dir).fct_opportunities)
+    return analytics.sales_kpis(warehouse(spark, data_dir).current_opportunities)
 
 
 def stage_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.stage_distribution(warehouse(spark, data_dir).fct_opportunities)
+    return analytics.stage_distribution(warehouse(spark, data_dir).current_opportunities)
 
 
 def close_date_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.close_date_buckets(warehouse(spark, data_dir).fct_opportunities, TODAY)
+    return analytics.close_date_buckets(warehouse(spark, data_dir).current_opportunities, TODAY)
 
 
 def top_accounts_open_amount(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +128,7 @@ def top_accounts_open_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_by_close_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.forecast_by_close_month(warehouse(spark, data_dir).fct_opportunities)
+    return analytics.forecast_by_close_month(warehouse(spark, data_dir).current_opportunities)
 
 
 def open_opportunity_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,15 +153,15 @@ def stale_open_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def close_day_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.close_day_volume(warehouse(spark, data_dir).fct_opportunities, REFRESH_TIME)
+    return analytics.close_day_volume(warehouse(spark, data_dir).current_opportunities, REFRESH_TIME)
 
 
 def empty_close_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.empty_close_days(warehouse(spark, data_dir).fct_opportunities, REFRESH_TIME)
+    return analytics.empty_close_days(warehouse(spark, data_dir).current_opportunities, REFRESH_TIME)
 
 
 def deal_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.deal_size_quantiles(warehouse(spark, data_dir).fct_opportunities)
+    return analytics.deal_size_quantiles(warehouse(spark, data_dir).current_opportunities)
 
 
 def account_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +191,7 @@ def biggest_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def win_rate_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     w = warehouse(spark, data_dir)
-    return analytics.win_rate_by_stage(w.history_snapshot, w.fct_opportunities)
+    return analytics.win_rate_by_stage(w.history_snapshot, w.current_opportunities)
 
 
 def snapshot_gap_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,8 +234,8 @@ def accepted_value_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def negative_amount_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    fct = warehouse(spark, data_dir).fct_opportunities
-    return q.check_non_negative(fct, "amount").select("opportunity_id", "amount")
+    opps = warehouse(spark, data_dir).current_opportunities
+    return q.check_non_negative(opps, "amount").select("opportunity_id", "amount")
 
 
 def snapshot_grain_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,7 +250,7 @@ def revenue_cast_failure_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.stage_drift(warehouse(spark, data_dir).fct_opportunities)
+    return checks.stage_drift(warehouse(spark, data_dir).current_opportunities)
 
 
 def raw_freshness_check(spark: SparkSession, data_dir: str) -> DataFrame:
