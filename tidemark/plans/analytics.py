@@ -449,3 +449,54 @@ def account_coverage(dim: DataFrame, contacts: DataFrame, fct: DataFrame) -> Dat
             F.round(F.coalesce("open_sum", F.lit(0)), 2).cast(MONEY).alias("open_amount"),
         )
     )
+
+
+def stage_transitions(history: DataFrame) -> DataFrame:
+    """How many opportunities moved from one stage to another between
+    consecutive snapshot days: the flow through the funnel.
+
+    Pairs are formed as in ``biggest_movers`` (a day with two different rows
+    for an opportunity pairs with neither neighbour); only pairs whose stage
+    changed count, NULL stages included as their own value.
+    """
+    per_day = (
+        distinct_history(history)
+        .where(F.col("opportunity_id").isNotNull())
+        .groupBy("opportunity_id", "snapshot_date")
+        .agg(F.count(F.lit(1)).alias("n"), F.first("stage_name").alias("stage_name"))
+    )
+    w = Window.partitionBy("opportunity_id").orderBy("snapshot_date")
+    pairs = per_day.select(
+        "n", "stage_name",
+        F.lag("n").over(w).alias("previous_n"),
+        F.lag("stage_name").over(w).alias("old_stage"),
+        F.lag("snapshot_date").over(w).alias("previous_date"),
+    )
+    moved = pairs.where(
+        (F.col("n") == 1) & (F.col("previous_n") == 1) & ~F.col("old_stage").eqNullSafe(F.col("stage_name"))
+    )
+    return moved.groupBy(F.col("old_stage").alias("from_stage"), F.col("stage_name").alias("to_stage")).agg(
+        F.count(F.lit(1)).alias("transitions")
+    )
+
+
+def duplicate_contact_emails(contacts: DataFrame) -> DataFrame:
+    """Current contacts that share an e-mail once case and surrounding blanks
+    are ignored: likely the same person entered twice.
+
+    Reports counts and the id range per address rather than id lists, so a
+    junk address shared by millions of rows never builds one huge row.
+    """
+    keyed = contacts.select(
+        F.lower(F.trim(F.col("email"))).alias("email_key"), "contact_id", "account_id"
+    ).where(F.col("email_key").isNotNull() & (F.col("email_key") != ""))
+    return (
+        keyed.groupBy("email_key")
+        .agg(
+            F.count(F.lit(1)).alias("contact_count"),
+            F.count_distinct("account_id").alias("account_count"),
+            F.min("contact_id").alias("first_contact_id"),
+            F.max("contact_id").alias("last_contact_id"),
+        )
+        .where(F.col("contact_count") > 1)
+    )

@@ -269,3 +269,11 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def win_likelihood_model(spark: SparkSession, data_dir: str) -> DataFrame:
     w = warehouse(spark, data_dir)
     return win_model.score_open(w.current_opportunities, w.dim_accounts)
+
+
+def stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.stage_transitions(_history(spark, data_dir))
+
+
+def duplicate_contact_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.duplicate_contact_emails(warehouse(spark, data_dir).current_contacts)
