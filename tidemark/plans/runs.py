@@ -24,7 +24,9 @@ from tidemark.plans import checks, jobs, models
 from tidemark.sources import exports
 from tidemark.sources.contracts import ACCOUNT, CONTACT, FEED_TABLES, OBJECTS, OPPORTUNITY, ObjectSpec
 from tidemark.sources.store import TableStore
-from tidemark.sources.tables import load
+from tidemark.sources.tables import export_glob, load
+from tidemark.streaming.current_state import TABLE as STREAMED_CURRENT, stream_current_state
+from tidemark.streaming.ingest import stream_ingest
 
 UTC = dt.timezone.utc
 
@@ -299,9 +301,6 @@ def state_diff(left: DataFrame, right: DataFrame, key: str, stamp: str) -> DataF
 
 def stream_ingest_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The opportunity export consumed as a file stream into the raw table."""
-    from tidemark.sources.tables import export_glob
-    from tidemark.streaming.ingest import stream_ingest
-
     store = new_store(spark, data_dir)
     feed = export_glob(data_dir, FEED_TABLES[OPPORTUNITY.sf_object])
     stream_ingest(spark, store, OPPORTUNITY, feed, f"{store.root}/_stream_ingest")
@@ -310,10 +309,7 @@ def stream_ingest_opportunities(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_current_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opportunity current state maintained from the raw loads read as a stream."""
-    from tidemark.sources.tables import export_glob
-    from tidemark.streaming.current_state import TABLE, stream_current_state
-
     store = new_store(spark, None)
     raw = export_glob(data_dir, OPPORTUNITY.raw_table)
     stream_current_state(spark, store, raw, f"{store.root}/_stream_current")
-    return store.read(TABLE)
+    return store.read(STREAMED_CURRENT)
