@@ -61,6 +61,7 @@ def extract_batch(
     read when a required field is missing.
     """
     curated, skipped = exports.curated_scan(source, spec)
+    curated = exports.spread_small_input(curated)
     window = exports.incremental_scan(curated, exports.stamp_instant(spec), exports.overlap_bound(watermark, lookback))
     batch = exports.audit_stamp(exports.conform_to_raw(window, spec), run.time, run.run_id)
     return batch, skipped
