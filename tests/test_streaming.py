@@ -60,3 +60,41 @@ def test_streamed_current_state_equals_batch_build(spark, scratch, sf0001):
     streamed = store.read(TABLE)
     batch = reports.current_opportunities(spark, sf0001)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_restart_between_drops_gives_the_same_rows(spark, scratch, sf0001):
+    feed = load(spark, sf0001, "opportunity_feed")
+    all_drops = f"{scratch}/all"
+    split_feed(spark, feed, all_drops, 4)
+
+    # Uninterrupted: every drop present from the start.
+    whole = TableStore(spark, f"{scratch}/whole", base_dir=sf0001)
+    stream_ingest(spark, whole, OPPORTUNITY, f"{all_drops}/*", f"{scratch}/ckpt-whole", schema=feed.schema,
+                  max_files_per_trigger=1)
+
+    # Interrupted: two drops, a stop, then the other two arrive and the
+    # stream restarts on the same checkpoint.
+    landing = f"{scratch}/landing"
+    for i in (0, 1):
+        spark.read.parquet(f"{all_drops}/drop-{i:03d}").coalesce(1).write.parquet(f"{landing}/drop-{i:03d}")
+    parts = TableStore(spark, f"{scratch}/parts", base_dir=sf0001)
+    stream_ingest(spark, parts, OPPORTUNITY, f"{landing}/*", f"{scratch}/ckpt-parts", schema=feed.schema,
+                  max_files_per_trigger=1)
+    for i in (2, 3):
+        spark.read.parquet(f"{all_drops}/drop-{i:03d}").coalesce(1).write.parquet(f"{landing}/drop-{i:03d}")
+    stream_ingest(spark, parts, OPPORTUNITY, f"{landing}/*", f"{scratch}/ckpt-parts", schema=feed.schema,
+                  max_files_per_trigger=1)
+
+    def visible(store):
+        df = store.read(OPPORTUNITY.raw_table).drop("extracted_at", "dag_run_id")
+        return sorted(map(str, df.collect()))
+
+    a, b = visible(whole), visible(parts)
+    if a != b:
+        # Versions tied on the newest stamp may resolve either way.
+        stamp = exports.stamp_instant(OPPORTUNITY)
+        ties = feed.groupBy("Id", stamp.alias("s")).count().where("count > 1").select("Id").distinct()
+        tied = {r["Id"] for r in ties.collect()}
+        a = [r for r in a if not any(t in r for t in tied)]
+        b = [r for r in b if not any(t in r for t in tied)]
+    assert a == b

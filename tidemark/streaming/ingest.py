@@ -65,6 +65,29 @@ def apply_micro_batch(
     return stats["n"]
 
 
+BOUND_FOLDER = "_start_bound"
+
+
+def start_bound(
+    spark: SparkSession, store: TableStore, spec: ObjectSpec, checkpoint: str, lookback: dt.timedelta
+) -> dt.datetime | None:
+    """The overlap bound of this stream, fixed when it first started.
+
+    It is kept next to the stream's checkpoint, so a restart uses the same
+    bound even though the stream has moved the stored mark since.
+    """
+    path = f"{checkpoint.rstrip('/')}/{BOUND_FOLDER}"
+    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")):
+        value = spark.read.parquet(path).first()["bound"]
+        return value.replace(tzinfo=dt.timezone.utc) if value is not None else None
+    state = store.read(jobs.WATERMARKS, wm.WATERMARK_SCHEMA)
+    bound = exports.overlap_bound(wm.stored_watermark(state, spec.sf_object), lookback)
+    spark.createDataFrame([(bound,)], "bound timestamp").coalesce(1).write.mode("overwrite").parquet(path)
+    return bound
+
+
 def stream_ingest(
     spark: SparkSession,
     store: TableStore,
@@ -80,12 +103,11 @@ def stream_ingest(
 
     Runs with ``availableNow`` (every file present now, then stop) and
     returns the finished query.  The overlap bound is fixed when the stream
-    starts, from the mark stored then.
+    first starts, from the mark stored then, and reused on every restart.
     """
     session.ensure_checkpoint_dir(spark)
     schema = schema or spark.read.parquet(source_path).schema
-    state = store.read(jobs.WATERMARKS, wm.WATERMARK_SCHEMA)
-    bound = exports.overlap_bound(wm.stored_watermark(state, spec.sf_object), lookback)
+    bound = start_bound(spark, store, spec, checkpoint, lookback)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
