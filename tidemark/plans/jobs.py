@@ -237,18 +237,23 @@ def refresh_warehouse(store: TableStore, run: Run, *, pipeline: str = PIPELINE)
     all_checks = chk.all_checks(run.time)
 
     def run_checks(model: str) -> None:
+        """All runnable checks of ``model`` as one Spark job."""
+        runnable = []
         for c in all_checks:
             if c.model != model:
                 continue
             reads = CHECK_READS.get((c.name, c.model), ())
             if model in skipped or any(r in skipped for r in reads):
                 report.append((c.name, c.model, c.severity, None, "skipped"))
-                continue
-            failures = c.violations(built).count()
-            status = "pass" if failures == 0 else ("fail" if c.severity == chk.ERROR else "warn")
-            if failures and c.severity == chk.ERROR:
+            else:
+                runnable.append(c)
+        if not runnable:
+            return
+        rows = chk.union_all(chk.count_row(c, built) for c in runnable).collect()
+        for r in rows:
+            if r["failures"] and r["severity"] == chk.ERROR:
                 failed_error.add(model)
-            report.append((c.name, c.model, c.severity, failures, status))
+            report.append((r["check_name"], r["model"], r["severity"], r["failures"], r["status"]))
 
     run_checks("raw_opportunities")
     builders = {

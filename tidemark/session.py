@@ -6,14 +6,13 @@ from pyspark.sql import SparkSession
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the settings whose defaults would change results.
+    """Pin the setting whose default would change results.
 
-    Source stamps carry their own offsets and are compared as instants, so the
-    session clock is UTC.  Dynamic partition overwrite lets the snapshot job
-    rewrite one day without touching the others.
+    Source stamps carry their own offsets and are compared as instants, and
+    calendar days (change days, business days) are UTC days, so the session
+    clock is UTC.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     return spark
 
 
