@@ -146,3 +146,25 @@ def test_refresh_records_marker_when_checks_pass(spark, scratch, sf0001):
         assert store.read(jobs.MARKERS).first()["pipeline_name"] == jobs.PIPELINE
     else:
         assert not result.marker_recorded and not store.has(jobs.MARKERS)
+
+
+def test_clean_records_keeps_null_fields_in_json(spark):
+    # Made-up record with an envelope and a nested value.
+    df = spark.createDataFrame(
+        [("001", {"type": "Account", "url": None}, {"street": "1 Main", "zip": None})],
+        "Id string, attributes struct<type:string,url:string>, address struct<street:string,zip:string>",
+    )
+    out = exports.clean_records(df)
+    assert out.columns == ["Id", "address"]
+    import json
+
+    assert json.loads(out.first()["address"]) == {"street": "1 Main", "zip": None}
+
+
+def test_ordered_changes_numbers_by_stamp_then_id(spark):
+    df = spark.createDataFrame(
+        [("b", "2026-01-01T00:00:01Z"), ("a", "2026-01-01T00:00:01Z"), ("c", "2026-01-01T00:00:00+0000")],
+        "Id string, SystemModstamp string",
+    )
+    got = [(r["Id"], r["change_order"]) for r in exports.ordered_changes(df, exports.stamp_instant(OPPORTUNITY), "Id").orderBy("change_order").collect()]
+    assert got == [("c", 1), ("a", 2), ("b", 3)]

@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 
 from tidemark import session
 from tidemark.operators import watermarks as wm
-from tidemark.operators.ordering import global_row_number
 from tidemark.plans import checks, jobs, models
 from tidemark.sources import exports
 from tidemark.sources.contracts import ACCOUNT, CONTACT, FEED_TABLES, OBJECTS, OPPORTUNITY, ObjectSpec
@@ -145,7 +144,7 @@ def incremental_window(spark: SparkSession, data_dir: str) -> DataFrame:
     window = exports.incremental_scan(_feed(spark, data_dir, OPPORTUNITY), stamp, bound).select(
         "Id", "SystemModstamp", stamp.alias("change_time")
     )
-    return global_row_number(window, [F.col("change_time"), F.col("Id")], "change_order")
+    return exports.ordered_changes(window, F.col("change_time"), "Id")
 
 
 def missed_late_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.casts import text_to_utc
 from tidemark.functions.render import as_raw_text
+from tidemark.operators.ordering import global_row_number
 from tidemark.sources.contracts import EXTRACTED_AT, REQUIRED_FIELDS, RUN_ID, ObjectSpec
 
 # Default overlap re-read before the stored high-water mark, to catch
@@ -93,6 +94,32 @@ def incremental_scan(src: DataFrame, stamp: Column, bound: dt.datetime | None) -
     return src.where(stamp > F.lit(bound))
 
 
+def clean_records(df: DataFrame) -> DataFrame:
+    """Drop the record envelope and turn nested values (structs, maps,
+    arrays) into compact JSON text that keeps NULL fields; other columns are
+    left as they are."""
+    kept = [f for f in df.schema.fields if f.name != ENVELOPE]
+    return df.select(
+        *[
+            (
+                F.to_json(F.col(f.name), {"ignoreNullFields": "false"})
+                if isinstance(f.dataType, (T.StructType, T.MapType, T.ArrayType))
+                else F.col(f.name)
+            ).alias(f.name)
+            for f in kept
+        ]
+    )
+
+
+def ordered_changes(df: DataFrame, stamp: Column, key: str, name: str = "change_order") -> DataFrame:
+    """Changes numbered 1..n by stamp, then key: the order a load applies them.
+
+    The numbering is distributed (see ``global_row_number``); rows tying on
+    both take consecutive numbers in either order.
+    """
+    return global_row_number(df.withColumn("_stamp", stamp), [F.col("_stamp"), F.col(key)], name).drop("_stamp")
+
+
 def conform_to_raw(df: DataFrame, spec: ObjectSpec) -> DataFrame:
     """The batch as raw-layer text: every contract field in contract order.
 
