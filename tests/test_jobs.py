@@ -168,3 +168,18 @@ def test_ordered_changes_numbers_by_stamp_then_id(spark):
     )
     got = [(r["Id"], r["change_order"]) for r in exports.ordered_changes(df, exports.stamp_instant(OPPORTUNITY), "Id").orderBy("change_order").collect()]
     assert got == [("c", 1), ("a", 2), ("b", 3)]
+
+
+def test_command_line_extract_and_refresh(spark, scratch, sf0001, capsys):
+    import json
+
+    from tidemark.__main__ import main
+
+    code = main(["extract", "--store", scratch, "--base", sf0001, "--exports", sf0001,
+                 "--run-time", "2026-03-14T02:00:00Z", "--run-id", RUN.run_id])
+    loaded = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert code == 0 and [r["object"] for r in loaded] == ["Account", "Contact", "Opportunity"]
+    code = main(["refresh", "--store", scratch, "--run-time", "2026-03-14T03:00:00Z"])
+    refreshed = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert refreshed["ran"] is True and len(refreshed["checks"]) == 27
+    assert code == (1 if any(c["status"] == "fail" for c in refreshed["checks"]) else 0)

@@ -65,3 +65,15 @@ def test_same_day_rerun_keeps_keys_that_left(spark):
     rerun = spark.createDataFrame([("A", day, 5)], schema)
     got = sorted(tuple(r) for r in upsert_snapshot_day(stored, rerun, ["opportunity_id", "snapshot_date"]).collect())
     assert got == [("A", day, 5), ("B", day, 2)]
+
+
+def test_report_selects_checks_by_tag(spark, sf0001):
+    from tidemark.plans import checks, reports
+
+    w = reports.warehouse(spark, sf0001)
+    now = dt.datetime(2026, 2, 22, tzinfo=UTC)
+    warn = checks.quality_report(w, now, tags=["warn"]).collect()
+    assert {r["severity"] for r in warn} == {"warn"} and len(warn) == 6
+    fct = checks.quality_report(w, now, tags=["fct_opportunities"]).collect()
+    assert {r["model"] for r in fct} == {"fct_opportunities"} and len(fct) == 6
+    assert checks.quality_report(w, now, tags=["no such tag"]).count() == 0

@@ -168,9 +168,25 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def quality_report(models: Models, now: dt.datetime, checks: list[Check] | None = None) -> DataFrame:
-    """Status of every check: ``pass``, or ``fail`` (error) / ``warn`` (warn)."""
+def tags_of(check: Check) -> set[str]:
+    """Tags a check can be selected by: its severity, kind, model and name."""
+    return {check.severity, check.kind, check.model, check.name}
+
+
+def quality_report(
+    models: Models, now: dt.datetime, checks: list[Check] | None = None, tags: Iterable[str] | None = None
+) -> DataFrame:
+    """Status of every check: ``pass``, or ``fail`` (error) / ``warn`` (warn).
+
+    ``tags`` keeps only checks carrying one of them, for example ``["warn"]``
+    for the diagnostics pass or ``["fct_opportunities"]`` for one model.
+    """
     checks = all_checks(now) if checks is None else checks
+    if tags is not None:
+        wanted = set(tags)
+        checks = [c for c in checks if tags_of(c) & wanted]
+    if not checks:
+        return models["raw_opportunities"].sparkSession.createDataFrame([], REPORT_SCHEMA)
     return union_all(count_row(c, models) for c in checks)
 
 
