@@ -8,6 +8,8 @@ keyed upsert makes the replay harmless.
 from __future__ import annotations
 
 import datetime as dt
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -115,26 +117,47 @@ def ingest_object(
         batch_max = batch_max.replace(tzinfo=dt.timezone.utc)
     result.watermark = wm.next_watermark(batch_max, current, run.time, monotonic=monotonic)
     if commit_watermark:
-        store.write(WATERMARKS, wm.upsert_watermark(state, spec.sf_object, result.watermark, run.time))
+        commit_watermark_row(store, spec.sf_object, result.watermark, run.time)
     return result
 
 
+# Loads of different objects may run concurrently in one application; their
+# marks share one state table, so its read-modify-write is serialised.
+_STATE_LOCK = threading.Lock()
+
+
+def commit_watermark_row(store: TableStore, sf_object: str, value: dt.datetime, now: dt.datetime) -> None:
+    """Write the state table with ``sf_object``'s mark set, keeping other rows."""
+    with _STATE_LOCK:
+        state = store.read(WATERMARKS, wm.WATERMARK_SCHEMA)
+        store.write(WATERMARKS, wm.upsert_watermark(state, sf_object, value, now))
+
+
 def extraction_run(
     store: TableStore,
     sources: dict[str, DataFrame],
     run: Run,
     objects: tuple[ObjectSpec, ...] = OBJECTS,
+    parallel: bool = True,
     **options,
 ) -> list[LoadResult]:
     """Load every object under one run; one object's failure does not stop
-    the others, and its mark stays where it was."""
-    results = []
-    for spec in objects:
+    the others, and its mark stays where it was.
+
+    With ``parallel`` the objects load as concurrent Spark jobs from one
+    application, sharing the cluster; results come back in object order.
+    """
+
+    def load_one(spec: ObjectSpec) -> LoadResult:
         try:
-            results.append(ingest_object(store, sources[spec.sf_object], spec, run, **options))
+            return ingest_object(store, sources[spec.sf_object], spec, run, **options)
         except Exception as exc:  # each object commits or fails on its own
-            results.append(LoadResult(spec.sf_object, error=f"{type(exc).__name__}: {exc}"))
-    return results
+            return LoadResult(spec.sf_object, error=f"{type(exc).__name__}: {exc}")
+
+    if not parallel:
+        return [load_one(spec) for spec in objects]
+    with ThreadPoolExecutor(max_workers=len(objects)) as pool:
+        return list(pool.map(load_one, objects))
 
 
 # ------------------------------------------------------------------ refresh

@@ -59,9 +59,8 @@ def apply_micro_batch(
     store.write(spec.raw_table, replace_by_key(target, winners, [spec.key], batch_key_count=stats["keys"]))
     written = store.read(spec.raw_table).where(F.col(RUN_ID).startswith(STREAM_RUN_PREFIX))
     newest = written.agg(F.max(exports.stamp_instant(spec))).first()[0]
-    state = store.read(jobs.WATERMARKS, wm.WATERMARK_SCHEMA)
     if newest is not None:
-        store.write(jobs.WATERMARKS, wm.upsert_watermark(state, spec.sf_object, newest, now))
+        jobs.commit_watermark_row(store, spec.sf_object, newest, now)
     return stats["n"]
 
 
