@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import (
+    contamination,
     exact_dedup,
+    near_duplicates,
     packing,
     quality,
     shared,
@@ -75,3 +77,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= quality.GOOD_SCORE).cast("int").alias("predicted"),
     )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the smallest id among the documents it is a near copy of."""
+    return near_duplicates.near_duplicates(load(spark, data_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, word for word or slightly edited."""
+    return contamination.contaminated(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
