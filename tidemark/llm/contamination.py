@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm import shared
 from tidemark.llm.text import LOWER, Texts, Words, chunks, hash_ranges, mix, texts_of, words_of
 
 SIMILARITY = 0.8
@@ -216,3 +217,8 @@ def _search(index: ItemIndex, similarity: float):
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names)
 
     return search
+
+
+def without_contaminated(documents: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """The documents in which no item is found, with their own columns."""
+    return shared.without(documents, contaminated(documents, benchmark, similarity))

@@ -173,7 +173,7 @@ def _links(members: DataFrame, bodies: DataFrame, similarity: float) -> DataFram
                         & F.lit(leaders > 1))
             .select("bucket", "node", "order", "leads"),
             "buckets",
-        )
+        )
         if members.isEmpty():
             return links if links is not None else checked.select("a", "b")
         ahead = members.where("leads").select("bucket", F.col("node").alias("leader"), F.col("order").alias("rank"))
@@ -227,5 +227,4 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, id_col
 
 def without_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One document of each class, the one with the smallest id, with its own columns."""
-    dropped = near_duplicates(documents, similarity).where("doc_id <> class_id").select(F.col("doc_id").alias("_dropped"))
-    return documents.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    return shared.without(documents, near_duplicates(documents, similarity).where("doc_id <> class_id"))

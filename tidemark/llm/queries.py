@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from tidemark.llm import (
     contamination,
     exact_dedup,
+    language_model,
     near_duplicates,
     packing,
+    personal_data,
     quality,
     shared,
     token_files,
@@ -87,3 +89,24 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold benchmark items, word for word or slightly edited."""
     return contamination.contaminated(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document has personal data; the counts are those of the plain forms."""
+    found = personal_data.find_personal_data(load(spark, data_dir, "documents"))
+    kinds = F.transform("base", lambda span: span["kind"])
+    counts = [
+        (F.size("base") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}")
+        for k, name in enumerate(personal_data.KINDS)
+    ]
+    every = F.array_sort(F.concat("base", "added"))
+    return found.select(
+        "doc_id", *counts, F.sha2(personal_data.written("base"), 256).alias("base_sha256"), personal_data.written(every).alias("spans")
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document; every fifth fold takes no part in the models."""
+    documents = load(spark, data_dir, "documents")
+    scored = language_model.score_documents(documents, fold("doc_id", 5) != 1)
+    return scored.select("doc_id", (fold("doc_id", 5) == 1).alias("held_out"), *scored.columns[1:])

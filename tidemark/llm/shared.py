@@ -6,6 +6,7 @@ import uuid
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark import session
 
@@ -29,3 +30,9 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system of a folder (local, HDFS, S3, GCS) and the path in it."""
     return fs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("file:") else f"file://{uri}")
+
+
+def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Documents whose ``doc_id`` is not in ``dropped`` (one ``doc_id`` column), with their own columns."""
+    ids = dropped.select(F.col("doc_id").alias("__dropped")).distinct()
+    return documents.join(ids, documents["doc_id"] == ids["__dropped"], "left_anti")

@@ -278,3 +278,8 @@ def scored_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """
     scored = shared.stored(clause_evidence(documents, learn_stems(documents, labels)), "toxicity")
     return score_toxicity(scored, fit_curve(scored, labels))
+
+
+def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that score below ``TOXIC_SCORE``, with their own columns."""
+    return shared.without(documents, scored_documents(documents, labels).where(F.col("score") >= TOXIC_SCORE))
