@@ -1,7 +1,7 @@
 """Language-model scores of documents: byte contexts (PPM) beside word counts.
 
 The byte model predicts each byte from the longest context it knows and
-escapes to shorter ones (prediction by partial matching, method C).  A byte
+escapes to shorter ones (prediction by partial matching, method D).  A byte
 that the longer context has seen is excluded from the shorter one's
 distribution, since it would have been coded there.  The contexts of all
 training documents are counted by Spark; the trie that scores is made of the
@@ -36,6 +36,8 @@ MOST_WORDS = 1_000_000
 CHUNK_BYTES = 8 << 20
 #: Distinct keys that a task puts together before it hands them on.
 HELD_KEYS = 3_000_000
+#: What each distinct byte after a context gives of its count to leaving that context.
+DISCOUNT = 0.5
 BLANK, END = 32, 10
 END_WORD = mix(np.array([END], np.uint64)).view(np.int64)[0]
 
@@ -164,7 +166,7 @@ def build_trie(levels: list[tuple[np.ndarray, np.ndarray]]) -> Trie:
     """Turn gram counts (keys and counts for lengths 1, 2, ...) into log-probabilities.
 
     With ``n`` bytes seen after a context, ``q`` of them distinct, a byte seen
-    ``c`` times has probability ``c / (n + q)`` and leaving has ``q / (n + q)``.
+    ``c`` times has probability ``(c - 1/2) / n`` and leaving has ``q / 2n``.
     After a longer context was left, its bytes are excluded from both.
     """
     grams, contexts, totals = [], [], []
@@ -180,14 +182,14 @@ def build_trie(levels: list[tuple[np.ndarray, np.ndarray]]) -> Trie:
                 # What is still open one context down, after exclusion.
                 down, _ = _find(contexts[-1].keys, _low(own, size - 2))
                 shorter, _ = _find(grams[-1][0], _low(keys, size - 1))
-                rest = totals[-1][0][down] - np.bincount(at, np.exp(grams[-1][1][shorter]), len(own))
+                rest = totals[-1][0][down] - np.bincount(at, np.exp(grams[-1][1][shorter]) + DISCOUNT, len(own))
                 kinds = totals[-1][1][down] - q
-                open_count = np.maximum(np.round(rest), 0) + kinds
-                leave = np.where(kinds > 0, np.log(np.maximum(kinds, 1) / np.maximum(open_count, 1)), 0.0)
+                open_count = np.maximum(np.round(rest), 1)
+                leave = np.where(kinds > 0, np.log(DISCOUNT * np.maximum(kinds, 1) / open_count), 0.0)
                 left = leave + totals[-1][2][down]
-                below = -left - np.log(np.maximum(open_count, 1))
-        contexts.append(Contexts(own, np.log(n + q), np.log(q / (n + q)) + left, below))
-        grams.append((keys, np.log(counts)))
+                below = -left - np.log(open_count)
+        contexts.append(Contexts(own, np.log(n), np.log(DISCOUNT * q / n) + left, below))
+        grams.append((keys, np.log(counts - DISCOUNT)))
         totals.append((n, q, left))
     known = len(levels[0][0])
     return Trie(grams, contexts, float(-np.log(max(1, 256 - known))))
