@@ -91,6 +91,10 @@ def text_to_date(c: Column | str, on_error: str = "null") -> Column:
     return F.try_to_date(v, DATE_FORMAT)
 
 
+#: A date, a time and an offset, with nothing around them.
+STAMP_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}[T ]\d{1,2}:\d{1,2}(:\d{1,2}(\.\d*)?)?(Z|[+-]\d{2}:?\d{2})\z"
+
+
 def text_to_utc(c: Column | str, on_error: str = "null") -> Column:
     """ISO date-time text ending in ``Z``, ``±hhmm`` or ``±hh:mm`` as a UTC instant.
 
@@ -100,5 +104,6 @@ def text_to_utc(c: Column | str, on_error: str = "null") -> Column:
     _check(on_error)
     v = blank_to_null(c)
     if on_error == "raise":
-        return v.cast(T.TimestampType())
-    return v.try_cast(T.TimestampType())
+        bad = F.raise_error(F.concat(F.lit("not a time stamp: "), v)).cast(T.TimestampType())
+        return F.when(v.isNull() | v.rlike(STAMP_PATTERN), v.cast(T.TimestampType())).otherwise(bad)
+    return F.when(v.rlike(STAMP_PATTERN), v.try_cast(T.TimestampType()))

@@ -34,13 +34,19 @@ def _ts(value) -> Column:
     return F.lit(value).cast(T.TimestampType())
 
 
+def instant(micros: int | None) -> dt.datetime | None:
+    """A time fetched as microseconds since 1970.
+
+    Timestamps fetched as such arrive in the local time of the machine that
+    asks, without saying so.
+    """
+    return None if micros is None else dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
+
+
 def stored_watermark(state: DataFrame, sf_object: str) -> dt.datetime | None:
     """The stored mark of one object (one row of a tiny table), or None."""
-    row = state.where(F.col("sf_object") == sf_object).agg(F.max("last_systemmodstamp")).first()
-    value = row[0] if row else None
-    if value is not None and value.tzinfo is None:
-        value = value.replace(tzinfo=dt.timezone.utc)
-    return value
+    newest = F.unix_micros(F.max("last_systemmodstamp"))
+    return instant(state.where(F.col("sf_object") == sf_object).agg(newest).first()[0])
 
 
 def next_watermark(

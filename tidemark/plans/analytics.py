@@ -37,14 +37,34 @@ def money_sum(c: Column) -> Column:
     return F.round(F.coalesce(F.sum(c), F.lit(0)), 2).cast(MONEY)
 
 
-def weighted_sum(amount: str = "amount", probability: str = "probability") -> Column:
-    """Sum of ``amount * probability / 100``, rounded at the end."""
-    return F.round(F.coalesce(F.sum(F.col(amount) * F.col(probability)) / 100, F.lit(0)), 2).cast(MONEY)
+def _weighted(amount: str, probability: str) -> tuple[Column, Column]:
+    """``amount * probability`` with all its decimals, and as Spark rounds it.
+
+    Two wide decimals multiply to six places only.  Amounts below 10**16 are
+    narrowed first, which keeps every place; larger ones have no exact form.
+    """
+    exact = F.col(amount).try_cast(T.DecimalType(25, 9)) * F.col(probability).try_cast(T.DecimalType(12, 9))
+    return exact, F.col(amount) * F.col(probability)
+
+
+def _percent(c: Column) -> Column:
+    """Hundredths, rounded half up to cents once."""
+    return F.round(c / 100, 2).cast(MONEY)
+
+
+def weighted_sum(amount: str = "amount", probability: str = "probability", where: Column | None = None) -> Column:
+    """Sum of ``amount * probability / 100`` over the rows ``where`` holds, rounded at the end; 0 over none."""
+    exact, plain = _weighted(amount, probability)
+    if where is not None:
+        exact, plain = F.when(where, exact), F.when(where, plain)
+    complete = F.count(exact) == F.count(plain)
+    return F.coalesce(F.when(complete, _percent(F.sum(exact))).otherwise(_percent(F.sum(plain))), F.lit(0).cast(MONEY))
 
 
 def weighted_amount(amount: str = "amount", probability: str = "probability") -> Column:
     """One row's weighted amount in cents; NULL when amount or probability is."""
-    return F.round(F.col(amount) * F.col(probability) / 100, 2).cast(MONEY)
+    exact, plain = _weighted(amount, probability)
+    return F.coalesce(_percent(exact), _percent(plain))
 
 
 def ratio(num: Column, den: Column) -> Column:
@@ -92,9 +112,7 @@ def sales_kpis(fct: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("opportunity_count"),
         F.count_if(is_open()).alias("open_count"),
         money_sum(F.when(is_open(), F.col("amount"))).alias("open_amount"),
-        F.round(
-            F.coalesce(F.sum(F.when(is_open(), F.col("amount") * F.col("probability"))) / 100, F.lit(0)), 2
-        ).cast(MONEY).alias("weighted_amount"),
+        weighted_sum(where=is_open()).alias("weighted_amount"),
         F.count_if(closed).alias("closed_count"),
         F.count_if(closed & (F.col("is_won") == F.lit(True))).alias("won_count"),
         F.round(F.avg("amount"), 2).cast(MONEY).alias("avg_amount"),
@@ -135,9 +153,7 @@ def close_date_buckets(fct: DataFrame, today: dt.date) -> DataFrame:
         aggs += [
             F.count_if(inside).alias(f"n_{lo}"),
             money_sum(F.when(inside, F.col("amount"))).alias(f"a_{lo}"),
-            F.round(
-                F.coalesce(F.sum(F.when(inside, F.col("amount") * F.col("probability"))) / 100, F.lit(0)), 2
-            ).cast(MONEY).alias(f"w_{lo}"),
+            weighted_sum(where=inside).alias(f"w_{lo}"),
         ]
     stacked = ", ".join(f"'{label}', n_{lo}, a_{lo}, w_{lo}" for label, lo, _ in CLOSE_BUCKETS)
     return fct.agg(*aggs).selectExpr(
@@ -232,9 +248,7 @@ def open_amount_by_owner(current: DataFrame) -> DataFrame:
     return current.groupBy("owner_id").agg(
         F.count_if(is_open()).alias("open_count"),
         money_sum(F.when(is_open(), F.col("amount"))).alias("open_amount"),
-        F.round(
-            F.coalesce(F.sum(F.when(is_open(), F.col("amount") * F.col("probability"))) / 100, F.lit(0)), 2
-        ).cast(MONEY).alias("weighted_amount"),
+        weighted_sum(where=is_open()).alias("weighted_amount"),
         F.count_if(closed).alias("closed_count"),
         F.count_if(closed & (F.col("is_won") == F.lit(True))).alias("won_count"),
     ).withColumn("win_rate", ratio(F.col("won_count"), F.col("closed_count")))
@@ -302,10 +316,7 @@ def open_amount_trend(history: DataFrame) -> DataFrame:
         .agg(
             F.count_if(history_open()).alias("open_count"),
             money_sum(F.when(history_open(), F.col("amount"))).alias("open_amount"),
-            F.round(
-                F.coalesce(F.sum(F.when(history_open(), F.col("amount") * F.col("probability"))) / 100, F.lit(0)),
-                2,
-            ).cast(MONEY).alias("weighted_amount"),
+            weighted_sum(where=history_open()).alias("weighted_amount"),
         )
     )
     # One row per snapshot day, so an unpartitioned window is small.
@@ -361,8 +372,10 @@ def biggest_movers(history: DataFrame, k: int = 20) -> DataFrame:
     ).select(
         "opportunity_id", "snapshot_date", "previous_date", "old_amount",
         F.col("amount").alias("new_amount"),
-        (F.col("amount").cast(_AMOUNT_DIFF) - F.col("old_amount").cast(_AMOUNT_DIFF))
-        .cast(T.DecimalType(38, 9)).alias("change"),
+        F.coalesce(
+            (F.col("amount").try_cast(_AMOUNT_DIFF) - F.col("old_amount").try_cast(_AMOUNT_DIFF)).cast(T.DecimalType(38, 9)),
+            (F.col("amount") - F.col("old_amount")).try_cast(T.DecimalType(38, 9)),
+        ).alias("change"),
         "old_stage", F.col("stage_name").alias("new_stage"),
     ).where(F.col("change") != 0)
     ranked = with_rank(

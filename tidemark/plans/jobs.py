@@ -63,7 +63,6 @@ def extract_batch(
     read when a required field is missing.
     """
     curated, skipped = exports.curated_scan(source, spec)
-    curated = exports.spread_small_input(curated)
     window = exports.incremental_scan(curated, exports.stamp_instant(spec), exports.overlap_bound(watermark, lookback))
     batch = exports.audit_stamp(exports.conform_to_raw(window, spec), run.time, run.run_id)
     return batch, skipped
@@ -105,17 +104,14 @@ def ingest_object(
     stats = batch.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(spec.key).alias("keys"),
-        F.max(exports.stamp_instant(spec)).alias("batch_max"),
+        F.unix_micros(F.max(exports.stamp_instant(spec))).alias("batch_max"),
     ).first()
-    result = LoadResult(spec.sf_object, stats["rows"], stats["batch_max"], skipped_fields=skipped)
+    result = LoadResult(spec.sf_object, stats["rows"], wm.instant(stats["batch_max"]), skipped_fields=skipped)
     if stats["rows"] > 0:
         result.raw_path = write_raw(store, spec, batch, stats["keys"])
     elif not store.has(spec.raw_table):
         result.raw_path = store.write(spec.raw_table, spark.createDataFrame([], spec.raw_schema()))
-    batch_max = result.batch_max
-    if batch_max is not None and batch_max.tzinfo is None:
-        batch_max = batch_max.replace(tzinfo=dt.timezone.utc)
-    result.watermark = wm.next_watermark(batch_max, current, run.time, monotonic=monotonic)
+    result.watermark = wm.next_watermark(result.batch_max, current, run.time, monotonic=monotonic)
     if commit_watermark:
         commit_watermark_row(store, spec.sf_object, result.watermark, run.time)
     return result
@@ -182,6 +178,8 @@ CHECK_READS = {
 }
 
 HISTORY = "history_snapshot"
+#: Snapshots taken before this store existed, in its base folder.
+LANDED_HISTORY = "opportunity_snapshots"
 PIPELINE = "crm_warehouse_refresh"
 
 
@@ -217,10 +215,14 @@ def history_schema() -> T.StructType:
 
 
 def seed_history(store: TableStore, history: DataFrame) -> None:
-    """Lay an existing snapshot history into the store, partitioned by day."""
-    if store.has_partitioned(HISTORY):
-        return
-    history.write.partitionBy("snapshot_date").parquet(store.partitioned_dir(HISTORY))
+    """Lay an existing snapshot history into the store, partitioned by day.
+
+    Only a seed that Spark has committed counts, so the run after a crash
+    seeds again.
+    """
+    if not store.has_partitioned(HISTORY):
+        columns = [f.name for f in history_schema()]
+        store.overwrite_partitions(HISTORY, history.select(*columns), "snapshot_date")
 
 
 @dataclass
@@ -238,7 +240,7 @@ def refresh_warehouse(store: TableStore, run: Run, *, pipeline: str = PIPELINE)
     dimension, the fact and the day's snapshot in dependency order; run each
     model's checks right after writing it; skip every model downstream of a
     failed error check; record the gate-time marker only if no error check
-    failed.  Current-state tables merge incrementally when the store already
+    failed.  Snapshots landed in the base folder are taken over first.  Current-state tables merge incrementally when the store already
     holds them and are built from scratch otherwise.
     """
     spark = store.spark
@@ -252,6 +254,8 @@ def refresh_warehouse(store: TableStore, run: Run, *, pipeline: str = PIPELINE)
     gate = wm.freshness_gate(marker, state, pipeline).first().asDict()
     if not gate["should_run"]:
         return RefreshResult(False, gate, [])
+    if store.has(LANDED_HISTORY):
+        seed_history(store, store.read(LANDED_HISTORY))
 
     built: dict[str, DataFrame] = dict(raws)
     failed_error: set[str] = set()

@@ -53,19 +53,6 @@ def field_selection_report(spark: SparkSession, sources: dict[ObjectSpec, DataFr
     return spark.createDataFrame(rows, schema)
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan has fewer
-    partitions than cores (an export that arrived as one file).
-
-    Larger inputs already split into enough tasks and are left alone, so
-    this never adds a shuffle to a big scan.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def curated_scan(src: DataFrame, spec: ObjectSpec) -> tuple[DataFrame, list[str]]:
     """The contract fields the source offers, in contract order, plus the
     list of contract fields it lacks.  Extra columns are never read."""

@@ -88,21 +88,27 @@ class TableStore:
         return path
 
     # -- partitioned tables ----------------------------------------------
-    def partitioned_dir(self, name: str) -> str:
-        return f"{self.table_dir(name)}/data"
+    def partitioned_dir(self, name: str) -> str | None:
+        """The table's committed folder; one left behind by a crash does not count."""
+        committed = [v for v, ok in self._versions(name) if ok]
+        return f"{self.table_dir(name)}/v{committed[0]:06d}" if committed else None
 
     def has_partitioned(self, name: str) -> bool:
-        return self._exists(self.partitioned_dir(name))
+        return self.partitioned_dir(name) is not None
 
     def read_partitioned(self, name: str, schema: T.StructType) -> DataFrame:
         path = self.partitioned_dir(name)
-        if not self._exists(path):
+        if path is None:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path)
 
     def overwrite_partitions(self, name: str, df: DataFrame, partition_by: str) -> str:
         """Replace exactly the partitions present in ``df``; others stay."""
         path = self.partitioned_dir(name)
+        if path is None:
+            path = f"{self.table_dir(name)}/v{len(self._versions(name)) + 1:06d}"
+            df.write.mode("errorifexists").partitionBy(partition_by).parquet(path)
+            return path
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -1,10 +1,10 @@
 """Opportunity current state maintained from raw loads read as a stream.
 
-Each micro-batch of raw rows is typed and merged into the stored current
-state with the same incremental merge the hourly refresh uses: deleted rows
-dropped, rows older than the state's newest stamp ignored, the newest
-version per key ranked first and the winners replacing their keys.  The
-first micro-batch on an empty store is a first build.
+Each micro-batch of raw rows is typed, deleted rows are dropped, and what is
+left competes with the stored rows: the newest version per key stays.  Files
+may arrive in any order, since a row is only ever compared with its own key,
+and applying one twice changes nothing.  The result is that of one build over
+all rows.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark import session
+from tidemark.operators.current_state import latest_per_key
 from tidemark.plans import models
 from tidemark.sources.store import TableStore
 
@@ -19,9 +20,12 @@ TABLE = "current_opportunities"
 
 
 def merge_raw_batch(store: TableStore, raw_batch: DataFrame) -> None:
-    staged = models.stg_opportunities(raw_batch)
-    target = store.read(TABLE)
-    store.write(TABLE, models.current_opportunities(staged, target))
+    fresh = models.current_opportunities(models.stg_opportunities(raw_batch))
+    stored = store.read(TABLE)
+    if stored is not None:
+        model = models.CURRENT_OPPORTUNITIES
+        fresh = latest_per_key(stored.unionByName(fresh), [model.key], model.order)
+    store.write(TABLE, fresh)
 
 
 def stream_current_state(spark: SparkSession, store: TableStore, raw_path: str, checkpoint: str, *, schema=None):

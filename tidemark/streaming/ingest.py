@@ -14,6 +14,7 @@ duplicate rows.  No streaming state store is needed.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from tidemark.sources import exports
 from tidemark.sources.contracts import EXTRACTED_AT, RUN_ID, ObjectSpec
 from tidemark.sources.store import TableStore
 
+#: Run ids begin with this and the stream's own id.
 STREAM_RUN_PREFIX = "stream__"
 
 
@@ -39,26 +41,30 @@ def apply_micro_batch(
     spec: ObjectSpec,
     batch: DataFrame,
     bound: dt.datetime | None,
-    run_id: str,
+    stream: str,
+    epoch: int,
     now: dt.datetime,
 ) -> int:
-    """Apply one micro-batch of export rows to the raw table; returns rows kept."""
+    """Apply one micro-batch of export rows to the raw table; returns rows kept.
+
+    ``stream`` begins the run id of every row that this stream has written.
+    """
     curated, _ = exports.curated_scan(batch, spec)
     window = exports.incremental_scan(curated, exports.stamp_instant(spec), bound)
-    rows = exports.audit_stamp(exports.conform_to_raw(window, spec), now, run_id).checkpoint(eager=True)
+    rows = exports.audit_stamp(exports.conform_to_raw(window, spec), now, f"{stream}{epoch}").checkpoint(eager=True)
     stats = rows.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(spec.key).alias("keys")).first()
     if stats["n"] == 0:
         return 0
     target = store.read(spec.raw_table, spec.raw_schema()).select(*spec.raw_columns)
     # Rows an earlier micro-batch of this stream wrote for the same keys
     # compete with the new ones, so an older file arriving late cannot win.
-    earlier = target.where(F.col(RUN_ID).startswith(STREAM_RUN_PREFIX)).join(
+    earlier = target.where(F.col(RUN_ID).startswith(stream)).join(
         rows.select(spec.key).distinct(), on=spec.key, how="left_semi"
     )
     winners = latest_per_key(rows.unionByName(earlier), [spec.key], _newest_first(spec), "_rank").drop("_rank")
     store.write(spec.raw_table, replace_by_key(target, winners, [spec.key], batch_key_count=stats["keys"]))
-    written = store.read(spec.raw_table).where(F.col(RUN_ID).startswith(STREAM_RUN_PREFIX))
-    newest = written.agg(F.max(exports.stamp_instant(spec))).first()[0]
+    written = store.read(spec.raw_table).where(F.col(RUN_ID).startswith(stream))
+    newest = wm.instant(written.agg(F.unix_micros(F.max(exports.stamp_instant(spec)))).first()[0])
     if newest is not None:
         jobs.commit_watermark_row(store, spec.sf_object, newest, now)
     return stats["n"]
@@ -67,24 +73,27 @@ def apply_micro_batch(
 BOUND_FOLDER = "_start_bound"
 
 
-def start_bound(
+def stream_start(
     spark: SparkSession, store: TableStore, spec: ObjectSpec, checkpoint: str, lookback: dt.timedelta
-) -> dt.datetime | None:
-    """The overlap bound of this stream, fixed when it first started.
+) -> tuple[dt.datetime | None, str]:
+    """The overlap bound of this stream and its run-id prefix, fixed when it first started.
 
-    It is kept next to the stream's checkpoint, so a restart uses the same
-    bound even though the stream has moved the stored mark since.
+    They are kept next to the stream's checkpoint, so a restart uses the same
+    bound even though the stream has moved the stored mark since, and knows
+    its own rows from those of earlier streams.
     """
     path = f"{checkpoint.rstrip('/')}/{BOUND_FOLDER}"
     fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")):
-        value = spark.read.parquet(path).first()["bound"]
-        return value.replace(tzinfo=dt.timezone.utc) if value is not None else None
+        row = spark.read.parquet(path).select(F.unix_micros("bound").alias("bound"), "stream").first()
+        return wm.instant(row["bound"]), row["stream"]
     state = store.read(jobs.WATERMARKS, wm.WATERMARK_SCHEMA)
     bound = exports.overlap_bound(wm.stored_watermark(state, spec.sf_object), lookback)
-    spark.createDataFrame([(bound,)], "bound timestamp").coalesce(1).write.mode("overwrite").parquet(path)
-    return bound
+    stream = f"{STREAM_RUN_PREFIX}{uuid.uuid4().hex}__"
+    start = spark.createDataFrame([(bound, stream)], "bound timestamp, stream string")
+    start.coalesce(1).write.mode("overwrite").parquet(path)
+    return bound, stream
 
 
 def stream_ingest(
@@ -106,7 +115,7 @@ def stream_ingest(
     """
     session.ensure_checkpoint_dir(spark)
     schema = schema or spark.read.parquet(source_path).schema
-    bound = start_bound(spark, store, spec, checkpoint, lookback)
+    bound, stream = stream_start(spark, store, spec, checkpoint, lookback)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -114,7 +123,7 @@ def stream_ingest(
 
     def each(batch: DataFrame, epoch_id: int) -> None:
         now = dt.datetime.now(dt.timezone.utc)
-        apply_micro_batch(store, spec, batch, bound, f"{STREAM_RUN_PREFIX}{spec.raw_table}__{epoch_id}", now)
+        apply_micro_batch(store, spec, batch, bound, stream, epoch_id, now)
 
     query = (
         source.writeStream.foreachBatch(each)
