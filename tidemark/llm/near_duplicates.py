@@ -7,8 +7,9 @@ all shingles, with counts).  Entries are banded into buckets; what shares a
 bucket is compared exactly.
 
 Buckets are not expanded into pairs.  Each bucket compares its members with a
-few of them, and those that match one leave; the rest go on with twice as many
-until none is left.  A thousand copies thus cost a thousand comparisons.
+few of them.  Those that have come into the class of one leave; the rest go on
+with twice as many until none is left.  A thousand copies thus cost about a
+thousand comparisons.
 """
 
 from __future__ import annotations
@@ -155,40 +156,36 @@ def _compare(similarity: float):
 
 
 def _links(members: DataFrame, bodies: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``a, b`` of similar nodes, from ``members`` (``bucket, node``) of shared buckets."""
-    spark, links = members.sparkSession, None
-    checked = spark.createDataFrame([], "a long, b long, alike boolean")
-    leaders = 1
+    """Pairs ``a, b`` of similar nodes that connect all classes, from ``members`` (``bucket, node``)."""
+    checked = members.sparkSession.createDataFrame([], "a long, b long, alike boolean")
+    members, leaders = members.withColumn("class", F.col("node")), 1
     while True:
-        buckets = members.groupBy("bucket").agg(
-            F.count(F.lit(1)).alias("size"),
-            # Two orders, so that a node between two others leads in some buckets.
-            F.min(F.struct(F.xxhash64("node", F.pmod("bucket", F.lit(2))).alias("order"), "node")).alias("least"),
-        )
-        members = shared.stored(
-            members.join(buckets.where("size > 1"), "bucket")
-            .withColumn("order", F.xxhash64("node", F.pmod("bucket", F.lit(2))))
-            .withColumn("leads", (F.col("node") == F.col("least.node"))
-                        | (F.pmod(F.xxhash64("order"), F.greatest(F.expr(f"size div {leaders}"), F.lit(1))) == 0)
-                        & F.lit(leaders > 1))
-            .select("bucket", "node", "order", "leads"),
-            "buckets",
-        )
+        # Two orders, so that a node between two others leads in some buckets.
+        members = members.withColumn("order", F.xxhash64("node", F.pmod("bucket", F.lit(2))))
+        buckets = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("order").alias("least"))
+        drawn = F.pmod(F.xxhash64("order"), F.greatest(F.expr(f"size div {leaders}"), F.lit(1))) == 0
+        leads = (F.col("order") == F.col("least")) | (drawn & F.lit(leaders > 1))
+        members = members.join(buckets.where("size > 1"), "bucket").withColumn("leads", leads)
+        members = shared.stored(members.drop("size", "least"), "buckets")
         if members.isEmpty():
-            return links if links is not None else checked.select("a", "b")
-        ahead = members.where("leads").select("bucket", F.col("node").alias("leader"), F.col("order").alias("rank"))
-        tried = members.join(ahead, "bucket").where((F.col("rank") < F.col("order")) & (F.col("leader") != F.col("node")))
-        tried = tried.select("bucket", "node", F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
-        fresh = tried.select("a", "b").distinct().join(checked, ["a", "b"], "left_anti")
+            return checked.where("alike").select("a", "b")
+        ahead = members.where("leads").select(
+            "bucket", F.col("node").alias("leader"), F.col("order").alias("rank"), F.col("class").alias("other")
+        )
+        tried = members.join(ahead, "bucket").where((F.col("rank") < F.col("order")) & (F.col("class") != F.col("other")))
+        tried = tried.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
+        fresh = tried.join(checked, ["a", "b"], "left_anti")
         pairs = fresh.join(bodies.select(F.col("node").alias("a"), F.col("text").alias("left")), "a").join(
             bodies.select(F.col("node").alias("b"), F.col("text").alias("right")), "b"
         )
         results = pairs.select("a", "b", "left", "right").mapInArrow(_compare(similarity), "a long, b long, alike boolean")
         checked = shared.stored(checked.union(results), "compared")
-        links = checked.where("alike").select("a", "b")
-        # Leaders have been compared with all that follow them; matched nodes are connected.
-        done = tried.join(links, ["a", "b"]).select("bucket", "node").distinct()
-        members = members.where("not leads").select("bucket", "node").join(done, ["bucket", "node"], "left_anti")
+        # Who is in a leader's class by now, over whichever bucket, has found its class.
+        roots = connected_components(checked.where("alike").select("a", "b"))
+        members = members.select("bucket", "node", "leads").join(roots, "node", "left")
+        members = members.select("bucket", "node", "leads", F.coalesce("root", "node").alias("class"))
+        found = members.where("leads").select("bucket", "class").distinct()
+        members = members.where("not leads").drop("leads").join(found, ["bucket", "class"], "left_anti")
         leaders *= 2
 
 
@@ -196,8 +193,8 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, id_col
     """For every document its class: those connected by links of at least ``similarity``.
 
     Returns ``doc_id``, ``class_id`` (the class's smallest id), ``copies``
-    (documents with exactly this text) and ``links`` (different texts found
-    similar to this one).  Exact copies share their text's class without being
+    (documents with exactly this text) and ``links`` (comparisons that found a
+    different text similar to this one; none are made within a known class).  Exact copies share their text's class without being
     compared.  Texts without words, NULL included, are copies of each other
     only where they are identical (NULL equals empty).  Ids must be unique and
     not NULL; rows that repeat an id are taken as one document's.
