@@ -31,6 +31,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: A pair at the least similarity shares one of 24 bands of 7 entries in 99.6 % of cases.
 BANDS, ROWS = 24, 7
+#: What has found no class by this many leaders must share a second band as well:
+#: similar pairs do in 99.6 % of cases, texts with a passage in common seldom.
+SPLIT_AT = 4
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _HASH_BITS = np.uint64(48)
@@ -158,12 +161,13 @@ def _compare(similarity: float):
 def _links(members: DataFrame, bodies: DataFrame, similarity: float) -> DataFrame:
     """Pairs ``a, b`` of similar nodes that connect all classes, from ``members`` (``bucket, node``)."""
     checked = members.sparkSession.createDataFrame([], "a long, b long, alike boolean")
+    bands = members.select("node", F.col("bucket").alias("second"))
     members, leaders = members.withColumn("class", F.col("node")), 1
     while True:
         # Two orders, so that a node between two others leads in some buckets.
         members = members.withColumn("order", F.xxhash64("node", F.pmod("bucket", F.lit(2))))
         buckets = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("order").alias("least"))
-        drawn = F.pmod(F.xxhash64("order"), F.greatest(F.expr(f"size div {leaders}"), F.lit(1))) == 0
+        drawn = F.pmod(F.xxhash64("order", F.lit(leaders)), F.greatest(F.expr(f"size div {leaders}"), F.lit(1))) == 0
         leads = (F.col("order") == F.col("least")) | (drawn & F.lit(leaders > 1))
         members = members.join(buckets.where("size > 1"), "bucket").withColumn("leads", leads)
         members = shared.stored(members.drop("size", "least"), "buckets")
@@ -187,6 +191,9 @@ def _links(members: DataFrame, bodies: DataFrame, similarity: float) -> DataFram
         found = members.where("leads").select("bucket", "class").distinct()
         members = members.where("not leads").drop("leads").join(found, ["bucket", "class"], "left_anti")
         leaders *= 2
+        if leaders == SPLIT_AT:
+            pair = F.xxhash64(F.least("bucket", "second"), F.greatest("bucket", "second"))
+            members = members.join(bands, "node").where("bucket <> second").select(pair.alias("bucket"), "node", "class").distinct()
 
 
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
