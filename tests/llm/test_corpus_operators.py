@@ -114,7 +114,9 @@ def test_archives_come_back_record_by_record(spark):
     assert sum(map(len, warc.inflated(io.BytesIO(data * 2)))) == 40_000_000
 
 
-def test_near_duplicates_equal_brute_force(spark, no_documents):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 3])
+def test_near_duplicates_equal_brute_force(spark, no_documents, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     draw, texts = random.Random(5), []
     for _ in range(25):
         words = [f"w{draw.randrange(500)}" for _ in range(draw.randrange(3, 200))]
@@ -123,6 +125,8 @@ def test_near_duplicates_equal_brute_force(spark, no_documents):
             for _ in range(draw.randrange(0, 4)):
                 copy[draw.randrange(len(copy))] = "other"
             texts.append(" ".join(copy))
+    passage = " ".join(f"p{i}" for i in range(60))  # in many texts, whose other words differ
+    texts += [f"{passage} " + " ".join(f"q{draw.randrange(500)}" for _ in range(draw.randrange(4, 16))) for _ in range(25)]
     texts += [None, "", " ", "two words", "two words"]
 
     def bag(text):

@@ -6,10 +6,11 @@ probability equal to their weighted Jaccard similarity (shared shingles over
 all shingles, with counts).  Entries are banded into buckets; what shares a
 bucket is compared exactly.
 
-Buckets are not expanded into pairs.  Each bucket compares its members with a
-few of them.  Those that have come into the class of one leave; the rest go on
-with twice as many until none is left.  A thousand copies thus cost about a
-thousand comparisons.
+Buckets are not expanded into pairs.  Each bucket first compares its members
+with one of them, which settles most groups of copies.  Where a bucket still
+holds several classes, blocks of its members compare short sketches of their
+signatures, and only texts that look alike by those are compared in full: the
+closest ones first, as each link found spares the others between two classes.
 """
 
 from __future__ import annotations
@@ -31,9 +32,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: A pair at the least similarity shares one of 24 bands of 7 entries in 99.6 % of cases.
 BANDS, ROWS = 24, 7
-#: What has found no class by this many leaders must share a second band as well:
-#: similar pairs do in 99.6 % of cases, texts with a passage in common seldom.
-SPLIT_AT = 4
+#: Members of a bucket that one task compares with as many others by their sketches.
+BLOCK = 512
+#: How many of its closest texts each member is compared with, in turn; at last all that look alike.
+CLOSEST = (4, None)
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _HASH_BITS = np.uint64(48)
@@ -140,12 +142,14 @@ def similarities(left: Texts, right: Texts) -> np.ndarray:
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches, "text"):
         texts = texts_of(batch.column("text"))
-        keys = bands_of(bag_signatures(bags := bags_of(texts))).view(np.int64)
-        filled = np.diff(bags.first) > 0
+        signatures = bag_signatures(bags := bags_of(texts))
+        keys, filled = bands_of(signatures).view(np.int64), np.diff(bags.first) > 0
         sizes = np.where(filled, keys.shape[1], 0)  # texts without words have no buckets
         bands = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), keys[filled].reshape(-1))
         same = [hashlib.blake2b(texts.slice(i), digest_size=16).digest() for i in range(batch.num_rows)]
-        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(same, pa.binary()), bands], ["id", "same", "bands"])
+        sketches = [row.tobytes() for row in signatures.astype(np.uint8)]
+        columns = [batch.column("id"), pa.array(same, pa.binary()), pa.array(sketches, pa.binary()), bands]
+        yield pa.RecordBatch.from_arrays(columns, ["id", "same", "sketch", "bands"])
 
 
 def _compare(similarity: float):
@@ -158,42 +162,76 @@ def _compare(similarity: float):
     return compare
 
 
-def _links(members: DataFrame, bodies: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``a, b`` of similar nodes that connect all classes, from ``members`` (``bucket, node``)."""
-    checked = members.sparkSession.createDataFrame([], "a long, b long, alike boolean")
-    bands = members.select("node", F.col("bucket").alias("second"))
-    members, leaders = members.withColumn("class", F.col("node")), 1
-    while True:
-        # Two orders, so that a node between two others leads in some buckets.
-        members = members.withColumn("order", F.xxhash64("node", F.pmod("bucket", F.lit(2))))
-        buckets = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("order").alias("least"))
-        drawn = F.pmod(F.xxhash64("order", F.lit(leaders)), F.greatest(F.expr(f"size div {leaders}"), F.lit(1))) == 0
-        leads = (F.col("order") == F.col("least")) | (drawn & F.lit(leaders > 1))
-        members = members.join(buckets.where("size > 1"), "bucket").withColumn("leads", leads)
-        members = shared.stored(members.drop("size", "least"), "buckets")
-        if members.isEmpty():
-            return checked.where("alike").select("a", "b")
-        ahead = members.where("leads").select(
-            "bucket", F.col("node").alias("leader"), F.col("order").alias("rank"), F.col("class").alias("other")
-        )
-        tried = members.join(ahead, "bucket").where((F.col("rank") < F.col("order")) & (F.col("class") != F.col("other")))
-        tried = tried.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
-        fresh = tried.join(checked, ["a", "b"], "left_anti")
-        pairs = fresh.join(bodies.select(F.col("node").alias("a"), F.col("text").alias("left")), "a").join(
+def least_agreement(similarity: float, entries: int = BANDS * ROWS) -> float:
+    """Equal entries that texts of this similarity have but for one pair in 30,000."""
+    return entries * similarity - 4 * (entries * similarity * (1 - similarity)) ** 0.5
+
+
+def _look_alike(least: float, closest: int | None):
+    """Pairs of a cell whose sketches agree in ``least`` entries, at most ``closest`` for each member.
+
+    A pair that shares several buckets comes from the first of them alone.
+    """
+
+    def look_alike(cell: pa.Table) -> pa.Table:
+        node, kind, block = (cell.column(name).to_numpy() for name in ("node", "class", "block"))
+        sketches = texts_of(cell.column("sketch")).data.reshape(len(node), -1)
+        bands = cell.column("bands").combine_chunks().flatten().to_numpy().reshape(len(node), -1)
+        bucket, low, high = (cell.column(name)[0].as_py() for name in ("bucket", "low", "high"))
+        right = np.flatnonzero(block == high)
+        others, pairs = sketches[right], []
+        for i in np.flatnonzero(block == low):
+            agree = np.count_nonzero(others == sketches[i], axis=1)
+            wanted = (agree >= least) & (kind[right] != kind[i])
+            if low == high and not closest:
+                wanted &= node[right] > node[i]
+            near = np.flatnonzero(wanted)
+            near = near[bands[i][np.argmax(bands[right[near]] == bands[i], axis=1)] == bucket]
+            if closest and len(near) > closest:
+                near = near[np.argpartition(-agree[near], closest - 1)[:closest]]
+            pairs.append(np.stack([np.full(len(near), node[i]), node[right[near]]]))
+        a, b = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), np.int64)
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    return look_alike
+
+
+def _cells(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Members of buckets with several classes, once for each pair of blocks they take part in."""
+    mixed = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("class").alias("one"), F.max("class").alias("two"))
+    blocks = F.ceil(F.col("size") / BLOCK)
+    placed = members.join(mixed.where("one < two").select("bucket", blocks.alias("blocks")), "bucket").select(
+        "*", F.pmod(F.xxhash64("node"), "blocks").alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
+    )
+    return placed.join(sketches, "node").select(
+        "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "class", "sketch", "bands"
+    )
+
+
+def _links(members: DataFrame, sketches: DataFrame, bodies: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a, b`` of similar nodes that connect all classes, from ``members`` (``bucket, node, leads``)."""
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        texts = pairs.join(bodies.select(F.col("node").alias("a"), F.col("text").alias("left")), "a").join(
             bodies.select(F.col("node").alias("b"), F.col("text").alias("right")), "b"
         )
-        results = pairs.select("a", "b", "left", "right").mapInArrow(_compare(similarity), "a long, b long, alike boolean")
-        checked = shared.stored(checked.union(results), "compared")
-        # Who is in a leader's class by now, over whichever bucket, has found its class.
+        results = texts.select("a", "b", "left", "right").mapInArrow(_compare(similarity), "a long, b long, alike boolean")
+        return shared.stored(results, "compared")
+
+    leaders = members.where("leads").select("bucket", F.col("node").alias("leader"))
+    others = members.where("not leads").select("bucket", "node")
+    led = others.join(leaders, "bucket").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
+    checked = compared(led.distinct())
+    for closest in CLOSEST:
         roots = connected_components(checked.where("alike").select("a", "b"))
-        members = members.select("bucket", "node", "leads").join(roots, "node", "left")
-        members = members.select("bucket", "node", "leads", F.coalesce("root", "node").alias("class"))
-        found = members.where("leads").select("bucket", "class").distinct()
-        members = members.where("not leads").drop("leads").join(found, ["bucket", "class"], "left_anti")
-        leaders *= 2
-        if leaders == SPLIT_AT:
-            pair = F.xxhash64(F.least("bucket", "second"), F.greatest("bucket", "second"))
-            members = members.join(bands, "node").where("bucket <> second").select(pair.alias("bucket"), "node", "class").distinct()
+        classed = others.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("class"))
+        cells = _cells(classed, sketches).groupBy("bucket", "low", "high")
+        alike = cells.applyInArrow(_look_alike(least_agreement(similarity), closest), "a long, b long")
+        alike = shared.stored(alike.distinct(), "candidates")
+        if alike.isEmpty():
+            break
+        checked = checked.union(compared(alike.join(checked, ["a", "b"], "left_anti")))
+    return checked.where("alike").select("a", "b")
 
 
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -201,26 +239,29 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, id_col
 
     Returns ``doc_id``, ``class_id`` (the class's smallest id), ``copies``
     (documents with exactly this text) and ``links`` (comparisons that found a
-    different text similar to this one; none are made within a known class).  Exact copies share their text's class without being
-    compared.  Texts without words, NULL included, are copies of each other
+    different text similar to this one; none are made within a known class).
+    Exact copies share their text's class without being compared.  Texts without words, NULL included, are copies of each other
     only where they are identical (NULL equals empty).  Ids must be unique and
     not NULL; rows that repeat an id are taken as one document's.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    signed = shared.stored(texts.mapInArrow(_sign, "id long, same binary, bands array<long>"), "signatures")
-    nodes = signed.groupBy("same").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("copies"))
-    distinct = signed.join(nodes, [signed.same == nodes.same, signed.id == nodes.node], "left_semi")
-    members = distinct.select(F.explode("bands").alias("bucket"), F.col("id").alias("node")).distinct()
-    shared_buckets = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = shared.stored(members.join(shared_buckets, "bucket", "left_semi"), "buckets")
+    signed = shared.stored(texts.mapInArrow(_sign, "id long, same binary, sketch binary, bands array<long>"), "signatures")
+    first = [F.min_by(name, "id").alias(name) for name in ("sketch", "bands")]
+    nodes = shared.stored(signed.groupBy("same").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("copies"), *first), "texts")
+    banded = nodes.select("node", F.explode("bands").alias("bucket"))
+    # Two orders, so that a text between two others leads in some buckets.
+    banded = banded.withColumn("order", F.xxhash64("node", F.pmod("bucket", F.lit(2))))
+    buckets = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("order").alias("least")).where("size > 1")
+    members = banded.join(buckets, "bucket").select("bucket", "node", (F.col("order") == F.col("least")).alias("leads"))
+    members = shared.stored(members, "buckets")
     wanted = members.select("node").distinct()
     bodies = shared.stored(
         texts.select(F.col("id").alias("node"), "text").join(wanted, "node", "left_semi").dropDuplicates(["node"]), "bodies"
     )
-    links = _links(members, bodies, similarity)
+    links = _links(members, nodes.select("node", "sketch", "bands"), bodies, similarity)
     roots = connected_components(links)
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
-    classes = nodes.join(roots, "node", "left").join(degree, "node", "left")
+    classes = nodes.select("same", "node", "copies").join(roots, "node", "left").join(degree, "node", "left")
     return signed.select("id", "same").join(classes, "same").select(
         F.col("id").alias("doc_id"),
         F.coalesce("root", "node").alias("class_id"),
