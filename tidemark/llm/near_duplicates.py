@@ -9,8 +9,9 @@ bucket is compared exactly.
 Buckets are not expanded into pairs.  Each bucket first compares its members
 with one of them, which settles most groups of copies.  Where a bucket still
 holds several classes, blocks of its members compare short sketches of their
-signatures, and only texts that look alike by those are compared in full: the
-closest ones first, as each link found spares the others between two classes.
+signatures, and texts that look alike by those are compared in full on the
+spot.  Only links leave a task, so texts that share a passage but are no copies
+cost time but no rows.
 """
 
 from __future__ import annotations
@@ -32,10 +33,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: A pair at the least similarity shares one of 24 bands of 7 entries in 99.6 % of cases.
 BANDS, ROWS = 24, 7
-#: Members of a bucket that one task compares with as many others by their sketches.
+#: Members of a bucket that one task compares with as many others.
 BLOCK = 512
-#: How many of its closest texts each member is compared with, in turn; at last all that look alike.
-CLOSEST = (4, None)
+#: Links a member gets in one pass over a cell; passes go on until no two classes are linked.
+CLOSEST = 4
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _HASH_BITS = np.uint64(48)
@@ -167,71 +168,93 @@ def least_agreement(similarity: float, entries: int = BANDS * ROWS) -> float:
     return entries * similarity - 4 * (entries * similarity * (1 - similarity)) ** 0.5
 
 
-def _look_alike(least: float, closest: int | None):
-    """Pairs of a cell whose sketches agree in ``least`` entries, at most ``closest`` for each member.
+def _bags_in_turn(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, shingle number and count for the bags of a table's ``text``, made a few megabytes at a time."""
+    parts, row = [], 0
+    for batch in chunks(texts.to_batches(), "text"):
+        bags = bags_of(texts_of(batch.column("text")))
+        owner = row + np.repeat(np.arange(batch.num_rows), np.diff(bags.first))
+        parts.append((owner, bags.shingles & ((np.uint64(1) << _HASH_BITS) - np.uint64(1)), bags.counts))
+        row += batch.num_rows
+    owner, shingles, counts = (np.concatenate(part) for part in zip(*parts, strict=True))
+    return owner, np.unique(shingles, return_inverse=True)[1], counts
 
-    A pair that shares several buckets comes from the first of them alone.
+
+def _links_in_cell(similarity: float):
+    """Links between classes in a cell: for each member at most ``CLOSEST``, to those most like it.
+
+    Sketches tell which texts to compare in full.  A pair that shares several
+    buckets is compared in the first of them alone.
     """
+    least = least_agreement(similarity)
 
-    def look_alike(cell: pa.Table) -> pa.Table:
+    def links(cell: pa.Table) -> pa.Table:
         node, kind, block = (cell.column(name).to_numpy() for name in ("node", "class", "block"))
         sketches = texts_of(cell.column("sketch")).data.reshape(len(node), -1)
         bands = cell.column("bands").combine_chunks().flatten().to_numpy().reshape(len(node), -1)
         bucket, low, high = (cell.column(name)[0].as_py() for name in ("bucket", "low", "high"))
         right = np.flatnonzero(block == high)
-        others, pairs = sketches[right], []
+        others, near = sketches[right], {}
         for i in np.flatnonzero(block == low):
             agree = np.count_nonzero(others == sketches[i], axis=1)
-            wanted = (agree >= least) & (kind[right] != kind[i])
-            if low == high and not closest:
-                wanted &= node[right] > node[i]
-            near = np.flatnonzero(wanted)
-            near = near[bands[i][np.argmax(bands[right[near]] == bands[i], axis=1)] == bucket]
-            if closest and len(near) > closest:
-                near = near[np.argpartition(-agree[near], closest - 1)[:closest]]
-            pairs.append(np.stack([np.full(len(near), node[i]), node[right[near]]]))
-        a, b = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), np.int64)
+            alike = right[(agree >= least) & (kind[right] != kind[i])]
+            alike = alike[bands[i][np.argmax(bands[alike] == bands[i], axis=1)] == bucket]
+            if len(alike):
+                near[i] = alike
+        pairs = [np.zeros((2, 0), np.int64)]
+        if near:
+            rows = np.unique(np.concatenate([list(near), *near.values()]))
+            owner, shingle, count = _bags_in_turn(cell.select(["text"]).take(pa.array(rows)))
+            first = np.searchsorted(owner, np.arange(len(rows) + 1))
+            total, own = np.bincount(owner, count, len(rows)), np.zeros(shingle.max() + 1, np.int64)
+            for i, alike in near.items():
+                at, alike_at = np.searchsorted(rows, i), np.searchsorted(rows, alike)
+                mine = slice(first[at], first[at + 1])
+                own[shingle[mine]] = count[mine]
+                both = np.bincount(owner, np.minimum(own[shingle], count), len(rows))[alike_at]
+                own[shingle[mine]] = 0
+                degree = both / (total[at] + total[alike_at] - both)
+                best = np.argsort(-degree, kind="stable")[:CLOSEST]
+                found = alike[best[degree[best] >= similarity - 1e-9]]
+                pairs.append(np.stack([np.full(len(found), node[i]), node[found]]))
+        a, b = np.concatenate(pairs, axis=1)
         return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
-    return look_alike
+    return links
 
 
-def _cells(members: DataFrame, sketches: DataFrame) -> DataFrame:
+def _cells(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Members of buckets with several classes, once for each pair of blocks they take part in."""
     mixed = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("class").alias("one"), F.max("class").alias("two"))
     blocks = F.ceil(F.col("size") / BLOCK)
     placed = members.join(mixed.where("one < two").select("bucket", blocks.alias("blocks")), "bucket").select(
         "*", F.pmod(F.xxhash64("node"), "blocks").alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
     )
-    return placed.join(sketches, "node").select(
-        "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "class", "sketch", "bands"
+    return placed.join(texts, "node").select(
+        "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "class", "sketch", "bands", "text"
     )
 
 
 def _links(members: DataFrame, sketches: DataFrame, bodies: DataFrame, similarity: float) -> DataFrame:
     """Pairs ``a, b`` of similar nodes that connect all classes, from ``members`` (``bucket, node, leads``)."""
 
-    def compared(pairs: DataFrame) -> DataFrame:
-        texts = pairs.join(bodies.select(F.col("node").alias("a"), F.col("text").alias("left")), "a").join(
-            bodies.select(F.col("node").alias("b"), F.col("text").alias("right")), "b"
-        )
-        results = texts.select("a", "b", "left", "right").mapInArrow(_compare(similarity), "a long, b long, alike boolean")
-        return shared.stored(results, "compared")
-
     leaders = members.where("leads").select("bucket", F.col("node").alias("leader"))
     others = members.where("not leads").select("bucket", "node")
     led = others.join(leaders, "bucket").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
-    checked = compared(led.distinct())
-    for closest in CLOSEST:
-        roots = connected_components(checked.where("alike").select("a", "b"))
+    texts = led.distinct().join(bodies.select(F.col("node").alias("a"), F.col("text").alias("left")), "a").join(
+        bodies.select(F.col("node").alias("b"), F.col("text").alias("right")), "b"
+    )
+    results = texts.select("a", "b", "left", "right").mapInArrow(_compare(similarity), "a long, b long, alike boolean")
+    links = shared.stored(results.where("alike").select("a", "b"), "links")
+    bodies = sketches.join(bodies, "node")
+    while True:
+        roots = connected_components(links)
         classed = others.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("class"))
-        cells = _cells(classed, sketches).groupBy("bucket", "low", "high")
-        alike = cells.applyInArrow(_look_alike(least_agreement(similarity), closest), "a long, b long")
-        alike = shared.stored(alike.distinct(), "candidates")
-        if alike.isEmpty():
-            break
-        checked = checked.union(compared(alike.join(checked, ["a", "b"], "left_anti")))
-    return checked.where("alike").select("a", "b")
+        cells = _cells(classed, bodies).groupBy("bucket", "low", "high")
+        found = shared.stored(cells.applyInArrow(_links_in_cell(similarity), "a long, b long").distinct(), "links")
+        if found.isEmpty():
+            return links
+        links = links.union(found)
 
 
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
