@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.ordering import global_row_number
-from tidemark.plans import hierarchy, reports, win_model
+from tidemark.plans import analytics, hierarchy, reports, win_model
 
 
 def test_global_row_number_is_a_permutation(spark):
@@ -124,3 +124,31 @@ def test_stale_days_round_down(spark):
     got = {r["opportunity_id"]: r["days_since_change"] for r in analytics.stale_open_opportunities(fct, now).collect()}
     # 30 days before now is 2026-01-15 03:00; exactly that old is not stale.
     assert got == {"a": 31, "b": 30, "c": None}
+
+
+@pytest.fixture()
+def deals(spark):
+    rows = [
+        ("o1", "a1", "Acme", "Prospecting", 10.0, 10.0, False, False),
+        ("o2", "a1", "Acme", "Qualification", 20.0, 20.0, False, False),
+        ("o3", "a1", "Acme", "Closed Won", 30.0, 100.0, True, True),
+        ("o4", "a2", "Bolt", "Closed Lost", 40.0, 0.0, True, False),
+        ("o5", "a2", "Bolt", None, 50.0, 20.0, False, False),
+    ]
+    columns = "opportunity_id string, account_id string, account_name string, stage_name string, amount double, probability double"
+    frame = spark.createDataFrame(rows, f"{columns}, is_closed boolean, is_won boolean")
+    return frame.withColumn("close_date", F.lit(dt.date(2026, 3, 1)))
+
+
+def test_open_list_filters_by_stage(spark, deals):
+    accounts = spark.createDataFrame([("a1",), ("a2",)], "account_id string")
+    listed = lambda **how: {r.opportunity_id for r in analytics.open_opportunity_list(deals, accounts, **how).collect()}
+    assert listed() == {"o1", "o2", "o5"}
+    assert listed(stages=["Qualification", "Closed Won"]) == {"o2"}
+
+
+def test_win_rate_counts_closed_deals_ever_seen_in_a_stage(spark, deals):
+    seen = [("o3", "Prospecting"), ("o3", "Prospecting"), ("o4", "Prospecting"), ("o3", "Qualification"), ("o1", "Negotiation/Review")]
+    history = spark.createDataFrame(seen, "opportunity_id string, stage_name string")
+    found = {r.stage_name: (r.closed_count, r.won_count, float(r.win_rate)) for r in analytics.win_rate_by_stage(history, deals).collect()}
+    assert found == {"Prospecting": (2, 1, 0.5), "Qualification": (1, 1, 1.0)}  # stages without closed deals have no rate

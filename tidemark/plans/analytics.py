@@ -202,6 +202,7 @@ def open_opportunity_list(
     *,
     industry: str | None = None,
     account_types: Sequence[str] | None = None,
+    stages: Sequence[str] | None = None,
     active_only: bool = False,
     close_from: dt.date | None = None,
     close_to: dt.date | None = None,
@@ -219,6 +220,8 @@ def open_opportunity_list(
     if active_only:
         accounts = accounts.where(F.col("is_active") == F.lit(True))
     opps = fct.where(is_open())
+    if stages is not None:
+        opps = opps.where(F.col("stage_name").isin(*stages))
     if close_from is not None:
         opps = opps.where(F.col("close_date") >= F.lit(close_from))
     if close_to is not None:
