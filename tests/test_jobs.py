@@ -96,6 +96,13 @@ def test_one_failing_object_does_not_stop_the_others(spark, scratch, sf0001):
     assert marks["Contact"]["updated_at"] == RUN.time.replace(tzinfo=None)
 
 
+def test_extraction_report_raises_when_a_load_fails(spark, sf0001, monkeypatch):
+    loaded = [jobs.LoadResult("Account", error="ValueError: no Id"), jobs.LoadResult("Contact")]
+    monkeypatch.setattr(jobs, "extraction_run", lambda *args: loaded)
+    with pytest.raises(RuntimeError, match="Account: ValueError"):
+        runs.extraction_run(spark, sf0001)
+
+
 def test_refresh_skips_downstream_and_keeps_marker_on_error(spark, sf001):
     report = {(r["check_name"], r["model"]): r for r in runs.warehouse_refresh(spark, sf001).collect()}
     assert len(report) == 27

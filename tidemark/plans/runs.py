@@ -73,9 +73,12 @@ def ingest_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extraction_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Marks after loading all objects; raises once all have ended if one failed."""
     store = new_store(spark, data_dir)
     sources = {spec.sf_object: _feed(spark, data_dir, spec) for spec in OBJECTS}
-    jobs.extraction_run(store, sources, EXTRACTION)
+    results = jobs.extraction_run(store, sources, EXTRACTION)
+    if failed := [f"{r.sf_object}: {r.error}" for r in results if r.error]:
+        raise RuntimeError("loads failed: " + "; ".join(failed))
     return store.read(jobs.WATERMARKS)
 
 
