@@ -193,6 +193,19 @@ def test_byte_model_is_a_distribution():
         assert np.exp(language_model.log_probabilities(trie, every)).sum() == pytest.approx(1)
 
 
+def test_scores_do_not_depend_on_the_size_of_the_trie(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "RARE_AT_ONCE", 2000)
+    draw = random.Random(7)
+    word = lambda: "".join(draw.choice("abcdeé") for _ in range(draw.randrange(1, 8)))
+    rows = [(i, " ".join(word() for _ in range(60))) for i in range(40)] + [(40, "XYZ 日本 xyz"), (41, None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = []
+    for most in (language_model.MOST_GRAMS, 3000, 300):
+        found = language_model.score_documents(frame, frame["doc_id"] < 20, most).collect()
+        scores.append([r.score for r in sorted(found, key=lambda r: r.doc_id)])
+    assert scores[1] == pytest.approx(scores[0], rel=1e-9) and scores[2] == pytest.approx(scores[0], rel=1e-9)
+
+
 def test_grammar_weighs_clauses_not_words():
     weigh = lambda s: toxicity.clause_weight(toxicity.TAG_OF.get(w, "other") for w in s.split())
     assert weigh("you are an idiot") > weigh("what an idiot") > weigh("she said he is an idiot") > 0

@@ -3,9 +3,14 @@
 The byte model predicts each byte from the longest context it knows and
 escapes to shorter ones (prediction by partial matching, method D).  A byte
 that the longer context has seen is excluded from the shorter one's
-distribution, since it would have been coded there.  The contexts of all
-training documents are counted by Spark; the trie that scores is made of the
-grams above a count that keeps its size within a bound.
+distribution, since it would have been coded there.
+
+All grams of the training documents count.  The contexts seen most often travel
+with the tasks, in a trie of bounded size, each with every byte that followed
+it.  The end of a context is seen at least as often as the context, so the trie
+scores whatever follows one of its longest contexts exactly.  Other grams are
+scored where the counts of their rare contexts lie: both are dealt out by the
+shortest end of the context that the trie lacks.
 
 A byte's code length depends only on the ``ORDER`` bytes before it, so each
 distinct gram of a batch is scored once.
@@ -16,13 +21,15 @@ travel with the tasks, in a table of bounded size; all others are joined.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm import shared
@@ -30,9 +37,11 @@ from tidemark.llm.text import LOWER, Texts, Words, chunks, hash_ranges, mix, tex
 
 #: Bytes of context.
 ORDER = 5
-#: Grams of full length in the trie at most, and words whose counts travel with the tasks.
-MOST_GRAMS = 1_000_000
+#: Grams of all lengths in the trie at most, and words whose counts travel with the tasks.
+MOST_GRAMS = 2_000_000
 MOST_WORDS = 1_000_000
+#: Grams with rare contexts that one task holds, about.
+RARE_AT_ONCE = 250_000
 CHUNK_BYTES = 4 << 20
 #: Distinct keys that a task puts together before it hands them on.
 HELD_KEYS = 3_000_000
@@ -43,8 +52,11 @@ END_WORD = mix(np.array([END], np.uint64)).view(np.int64)[0]
 
 COUNT_SCHEMA = "key long, n long"
 PARTIAL_SCHEMA = (
-    "row long, doc_id long, n_tokens long, known long, log_counts double, score double, rare array<struct<word:long,n:long>>"
+    "row long, doc_id long, n_tokens long, known long, log_counts double, score double, rare array<struct<word:long,n:long>>, "
+    "rare_grams array<struct<gram:long,times:long>>"
 )
+DEALT_SCHEMA = "place long, key long, n long"
+NATS_SCHEMA = "gram long, nats double"
 
 
 def lower_words(texts: Texts) -> tuple[Texts, Words]:
@@ -117,9 +129,10 @@ def counted(documents: DataFrame, keys_of: Callable[[Texts, Words], tuple[np.nda
 
 def count_that_keeps(counts: DataFrame, most: int) -> int:
     """The least count that at most ``most`` keys reach."""
-    # One row per distinct count; large counts share a row, so the table stays small.
-    levels = counts.groupBy(F.least("n", F.lit(100_000)).alias("n")).agg(F.count(F.lit(1)).alias("keys")).orderBy(F.desc("n"))
-    kept, least = 0, 100_001
+    # Large counts that differ by few percent share a row, so the table stays small.
+    alike = counts.groupBy(F.floor(16 * F.log2("n")))
+    levels = alike.agg(F.min("n").alias("n"), F.count(F.lit(1)).alias("keys")).orderBy(F.desc("n"))
+    kept, least = 0, (1 << 63) - 1
     for row in levels.collect():
         if (kept := kept + row["keys"]) > most:
             break
@@ -217,18 +230,92 @@ def log_probabilities(trie: Trie, keys: np.ndarray) -> np.ndarray:
     return out
 
 
-def fit_trie(documents: DataFrame, most: int = MOST_GRAMS) -> Trie:
-    """Count all grams of the documents and keep those that fit into ``most``."""
-    full = shared.stored(counted(documents, grams), "grams")
-    least, levels = count_that_keeps(full, most), []
-    for size in range(1, ORDER + 2):
-        short = full.groupBy(F.col("key").bitwiseAND((1 << 8 * size) - 1).alias("key")).agg(F.sum("n").alias("n"))
-        own = short.where(F.col("n") >= least).toArrow()
-        levels.append((own["key"].to_numpy().view(np.uint64), own["n"].to_numpy()))
+def fit_trie(counts: DataFrame, most: int) -> tuple[Trie, bool]:
+    """The contexts seen most often, with all grams that begin with them, at most ``most`` in all.
+
+    ``counts`` has all grams of full length.  Also tells whether the trie lacks any.
+    """
+    sizes = [
+        counts.groupBy(F.lit(size).alias("size"), F.col("key").bitwiseAND((1 << 8 * size) - 1).alias("key")).agg(F.sum("n").alias("n"))
+        for size in range(1, ORDER + 2)
+    ]
+    context = Window.partitionBy("size", F.shiftright("key", 8))
+    every = shared.stored(reduce(DataFrame.union, sizes).withColumn("total", F.sum("n").over(context)), "contexts")
+    least = count_that_keeps(every.select(F.col("total").alias("n")), most)
+    own = every.where(F.col("total") >= least).select("size", "key", "n").toArrow()
+    size, keys, n = own["size"].to_numpy(), own["key"].to_numpy().view(np.uint64), own["n"].to_numpy()
+    lacks = not every.where(F.col("total") < least).isEmpty()
+    return build_trie([(keys[size == i], n[size == i]) for i in range(1, ORDER + 2)]), lacks
+
+
+def rare_sizes(trie: Trie, keys: np.ndarray) -> np.ndarray:
+    """Length of the shortest end of each gram's context that the trie lacks, ``ORDER + 1`` if none."""
+    sizes = np.full(len(keys), ORDER + 1)
+    for size in range(ORDER, -1, -1):
+        _, known = _find(trie.contexts[size].keys, _low(keys >> np.uint64(8), size))
+        sizes[~known] = size
+    return sizes
+
+
+def places(keys: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One number for the last ``sizes`` bytes of each gram's context."""
+    bits = np.uint64(8) * sizes.astype(np.uint64)
+    return (keys >> np.uint64(8)) & ((np.uint64(1) << bits) - np.uint64(1)) | np.uint64(1) << bits
+
+
+def rare_trie(trie: Trie, keys: np.ndarray, counts: np.ndarray) -> Trie:
+    """The rare contexts of these grams, and of ``trie`` the contexts they end in."""
+    sizes, levels = rare_sizes(trie, keys), []
+    for size, (known, logs) in enumerate(trie.grams, 1):
+        ends = np.unique(_low(keys >> np.uint64(8), size - 1)) << np.uint64(8)
+        low, high = np.searchsorted(known, ends), np.searchsorted(known, ends | np.uint64(255), "right")
+        many = high - low
+        at = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
+        rare = sizes < size
+        short, codes = np.unique(_low(keys[rare], size), return_inverse=True)
+        n = np.bincount(codes, counts[rare], len(short))
+        levels.append((np.concatenate([known[at], short]), np.concatenate([np.rint(np.exp(logs[at]) + DISCOUNT), n])))
     return build_trie(levels)
 
 
-def score_documents(documents: DataFrame, training: Column) -> DataFrame:
+def score_rare(wanted: DataFrame, counts: DataFrame, trie: Trie) -> DataFrame:
+    """``gram`` and ``nats``: log-probabilities of distinct grams whose contexts the trie lacks."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column("key").to_numpy().view(np.uint64)
+            sizes = rare_sizes(trie, keys)
+            rare = np.flatnonzero(sizes <= ORDER)
+            place = places(keys[rare], sizes[rare]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(place), *(c.take(pa.array(rare)) for c in batch.columns)], ["place", "key", "n"])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, own = [], None
+        for batch in batches:
+            place, keys, n = (c.to_numpy() for c in batch.columns)
+            learned, keys = n > 0, keys.view(np.uint64)
+            if learned.any():
+                held.append((place[learned], keys[learned], n[learned]))
+            if learned.all():
+                continue
+            if own is None and held:  # counts come first, so all are there
+                there, *grams_there = map(np.concatenate, zip(*held, strict=True))
+                there, own = np.unique(there), rare_trie(trie, *grams_there)
+            place, keys = place[~learned], keys[~learned]
+            nats = log_probabilities(trie, keys)  # right where training documents lack the context too
+            if own is not None:
+                _, rare = _find(there, place)
+                nats[rare] = log_probabilities(own, keys[rare])
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(nats)], ["gram", "nats"])
+
+    dealt = shared.stored(
+        counts.select("key", "n").union(wanted.select("gram", F.lit(0).cast("long"))).mapInArrow(deal, DEALT_SCHEMA), "rare-grams"
+    )
+    tasks = 1 + dealt.count() // RARE_AT_ONCE
+    return dealt.repartition(tasks, "place").sortWithinPartitions(F.desc("n")).mapInArrow(score, NATS_SCHEMA)
+
+
+def score_documents(documents: DataFrame, training: Column, most_grams: int = MOST_GRAMS) -> DataFrame:
     """Scores of every document under models of those that ``training`` selects.
 
     Returns ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (tokens
@@ -236,10 +323,12 @@ def score_documents(documents: DataFrame, training: Column) -> DataFrame:
     counts raised by one half) and ``score`` (byte model), both as the log10
     probability of the text.  Texts are compared in lower case (A to Z).
     NULL and empty texts are an end alone.  Without training documents every
-    byte and token counts as unseen.
+    byte and token counts as unseen.  ``most_grams`` bounds what travels with
+    the tasks and changes no score.
     """
     learned = documents.where(training)
-    trie = fit_trie(learned)
+    gram_counts = shared.stored(counted(learned, grams), "grams")
+    trie, lacks = fit_trie(gram_counts, most_grams)
     counts = shared.stored(counted(learned, word_hashes), "words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     least = count_that_keeps(counts, MOST_WORDS)
@@ -248,20 +337,30 @@ def score_documents(documents: DataFrame, training: Column) -> DataFrame:
     frequent, frequent_n = often["key"].to_numpy()[order], often["n"].to_numpy()[order]
     names = [c.split()[0] for c in PARTIAL_SCHEMA.split(", ")]
 
+    def per_text(owner: np.ndarray, codes: np.ndarray, own: np.ndarray, n: int, fields: list[str]) -> pa.ListArray:
+        """The distinct keys of each text and how often it has them."""
+        pairs, times = np.unique(np.stack([owner, codes]), axis=1, return_counts=True)
+        keys = pa.StructArray.from_arrays([pa.array(own[pairs[1]].view(np.int64)), pa.array(times)], fields)
+        return pa.ListArray.from_arrays(np.searchsorted(pairs[0], np.arange(n + 1)).astype(np.int32), keys)
+
+    def score_grams(texts: Texts, words: Words, n: int) -> tuple[np.ndarray, pa.ListArray]:
+        """Log-probability of each text's grams as far as the trie has their contexts, and the others."""
+        keys, owner = grams(texts, words)
+        codes, own = pd.factorize(keys)
+        here = _find(trie.contexts[ORDER].keys, own >> np.uint64(8))[1] if lacks else np.ones(len(own), bool)
+        nats = np.bincount(owner, np.where(here, log_probabilities(trie, own), 0.0)[codes], n)
+        rare = np.flatnonzero(~here[codes])
+        return nats, per_text(owner[rare], codes[rare], own, n, ["gram", "times"])
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text", CHUNK_BYTES):
             n, (texts, words) = batch.num_rows, lower_words(texts_of(batch.column("text")))
-            keys, owner = grams(texts, words)
-            codes, own = pd.factorize(keys)
-            nats = np.bincount(owner, log_probabilities(trie, own)[codes], n)
+            nats, grams_left = score_grams(texts, words, n)
             hashes, owner = word_hashes(texts, words)
             codes, own = pd.factorize(hashes)
             at, known = _find(frequent, own)
             logs = np.where(known, np.log10(frequent_n[at] + 0.5), 0.0) if len(frequent) else np.zeros(len(own))
             rare = np.flatnonzero(~known[codes])
-            pairs, times = np.unique(np.stack([owner[rare], codes[rare]]), axis=1, return_counts=True)
-            words_left = pa.StructArray.from_arrays([pa.array(own[pairs[1]]), pa.array(times)], ["word", "n"])
-            offsets = np.searchsorted(pairs[0], np.arange(n + 1)).astype(np.int32)
             columns = [
                 batch.column("row"),
                 batch.column("doc_id"),
@@ -269,7 +368,8 @@ def score_documents(documents: DataFrame, training: Column) -> DataFrame:
                 np.bincount(owner, known[codes], n).astype(np.int64),
                 np.bincount(owner, logs[codes], n),
                 nats / np.log(10),
-                pa.ListArray.from_arrays(offsets, words_left),
+                per_text(owner[rare], codes[rare], own, n, ["word", "n"]),
+                grams_left,
             ]
             yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
 
@@ -282,6 +382,11 @@ def score_documents(documents: DataFrame, training: Column) -> DataFrame:
     left = left.groupBy("row").agg(
         F.sum(F.when(seen > 0, F.col("n")).otherwise(0)).alias("more_known"), F.sum(F.col("n") * F.log10(seen + 0.5)).alias("more")
     )
+    if lacks:
+        rows = partial.select("row", F.inline("rare_grams"))
+        rare_nats = score_rare(rows.select("gram").distinct(), gram_counts, trie)
+        nats = rows.join(rare_nats, "gram").groupBy("row").agg(F.sum(F.col("times") * F.col("nats")).alias("nats"))
+        partial = partial.join(nats, "row", "left").withColumn("score", F.col("score") + F.coalesce("nats", F.lit(0.0)) / math.log(10))
     scale = F.log10(F.lit(total + 0.5 * (distinct + 1)))
     return partial.join(left, "row", "left").select(
         "doc_id",
