@@ -169,6 +169,17 @@ def test_edited_items_are_found_and_clean_documents_are_not(spark, no_documents)
     assert contamination.contaminated(no_documents, benchmark).count() == 0
 
 
+@pytest.mark.parametrize("size", [5, 10, 12, 15, 20, 25, 30, 40, 50])
+def test_items_at_the_limit_are_found_at_any_length(size):
+    draw, edits = random.Random(size), size // 5
+    items = [[f"t{draw.randrange(100_000)}" for _ in range(size)] for _ in range(400)]
+    evenly = {(i + 1) * (size + 1) // (edits + 1) - 1 for i in range(edits)}
+    texts = [" ".join(["before", *("other" if j in evenly else w for j, w in enumerate(item)), *["after"] * 20]) for item in items]
+    index = contamination.ItemIndex.build(np.arange(400), pa.array([" ".join(item) for item in items]))
+    found = contamination.find_items(texts_of(pa.array(texts)), index)
+    assert sum(text == item for text, item, *_ in found) >= 0.99 * len(items)
+
+
 def test_plain_personal_data_follows_the_patterns():
     line = "a@b.co x@y ip 10.0.0.1 and 300.1.1.1, 4000 0012 3456 7899 +1 (555) 010-0142 é"
     spans = {(personal_data.KINDS[k], line[s:e]) for k, s, e in personal_data.base_spans(line)}

@@ -33,9 +33,11 @@ SIMILARITY = 0.8
 LEAST_WORDS = 5
 #: Items searched for in one pass over the documents; more take further passes.
 ITEMS_AT_ONCE = 20_000
-WALKS = 6
+WALKS = 8
 #: For items of at least so many words: steps of a walk, and positions sampled besides the first.
-SCALES = ((LEAST_WORDS, 4, 3), (12, 16, 9))
+#: A walk must fit between two edits, which lie closer in short items.  With these, the walks find
+#: at least 99 of 100 items whose edits reach the limit of ``SIMILARITY``, even if spread evenly.
+SCALES = ((LEAST_WORDS, 4, 3), (12, 10, 6))
 
 _ALPHANUMERIC = np.isin(np.arange(256), [*range(48, 58), *range(65, 91), *range(97, 123)]) | (np.arange(256) >= 128)
 _TABLE = np.uint64((1 << 20) - 1)
