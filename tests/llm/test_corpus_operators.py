@@ -194,6 +194,12 @@ def test_tagger_adds_forms_without_a_pattern():
     assert {line[s:e] for _, s, e in found} == {"sam.lee (at) example.com", "(555) 010-0142"}
 
 
+def test_lines_with_an_at_sign_in_capitals_are_read():
+    lines = ["a line before", "write SAM(AT)EXAMPLE.COM now", "or sam [At] example.com", "that (attic)"]  # made up for the test
+    found = [line for *_, line in personal_data._marked_lines(texts_of(pa.array(["\n".join(lines)])))]
+    assert found == lines[1:]
+
+
 def test_byte_model_is_a_distribution():
     lower = language_model.lower_words(texts_of(pa.array(["abra cadabra", "ab abc", None])))
     keys, _ = language_model.grams(*lower)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import crf
-from tidemark.llm.text import Texts, chunks, texts_of
+from tidemark.llm.text import LOWER, Texts, chunks, texts_of
 
 KINDS = ("email", "ip", "card", "phone")
 EXAMPLES = Path(__file__).with_name("personal_data_examples.txt")
@@ -210,7 +210,8 @@ def _marked_lines(texts: Texts) -> Iterator[tuple[int, int, str]]:
     """(text, code points before the line, line) of lines with a digit or an at sign."""
     data, offsets = texts
     marks = np.flatnonzero(((data >= 48) & (data <= 57)) | (data == 64))
-    marks = np.union1d(marks, np.flatnonzero((data[:-1] == 97) & (data[1:] == 116) & np.isin(np.roll(data, 1)[:-1], (40, 91))))
+    lower = LOWER[data]
+    marks = np.union1d(marks, np.flatnonzero((lower[:-1] == 97) & (lower[1:] == 116) & np.isin(np.roll(data, 1)[:-1], (40, 91))))
     breaks = np.flatnonzero(data == 10)
     owner = np.searchsorted(offsets, marks, side="right") - 1
     line = np.searchsorted(breaks, marks)
