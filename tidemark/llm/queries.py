@@ -6,7 +6,9 @@ the folder that the environment variable ``TOKENIZER_DIR`` names.
 
 from __future__ import annotations
 
+import hashlib
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +17,16 @@ from tidemark.llm import (
     contamination,
     exact_dedup,
     language_model,
+    merkle,
     near_duplicates,
     packing,
     personal_data,
     quality,
+    repeated_text,
     shared,
     token_files,
     toxicity,
+    vector_codes,
     warc,
 )
 from tidemark.llm.labels import fold
@@ -110,3 +115,43 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = load(spark, data_dir, "documents")
     scored = language_model.score_documents(documents, fold("doc_id", 5) != 1)
     return scored.select("doc_id", (fold("doc_id", 5) == 1).alias("held_out"), *scored.columns[1:])
+
+
+def vector_code_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code of every vector, what it loses, and what all vectors of the same label lose together."""
+    coded, codebooks = vector_codes.compress_vectors(load(spark, data_dir, "embeddings"))
+    coded = shared.stored(coded, "codes")
+    totals = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    written = hashlib.sha256(",".join(map(str, codebooks.reshape(-1).tolist())).encode()).hexdigest()
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(written).alias("codebooks_sha256")
+    )
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proofs of all documents against one manifest, and whether they hold after some texts were changed."""
+    documents = load(spark, data_dir, "documents")
+    columns = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    found = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, lowered).otherwise(F.col("text"))
+    leaves = documents.select(
+        "doc_id", "source", merkle.row_digest(*columns, F.col("text")).alias("leaf"), merkle.row_digest(*columns, found).alias("found")
+    )
+    manifest = merkle.build_manifest(leaves)
+    proved = merkle.proofs(manifest).withColumn("folded_root", merkle.folded(F.col("found"), F.col("siblings")))
+    root = F.lit(manifest.root)
+    return proved.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        root.alias("root"),
+        merkle.proof_digest(F.col("siblings")).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == root).alias("verified"),
+    )
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document an earlier one already has, and the digest of what stays."""
+    cleaned = repeated_text.without_repeats(load(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
