@@ -9,9 +9,9 @@ bucket is compared exactly.
 Buckets are not expanded into pairs.  Each bucket first compares its members
 with one of them, which settles most groups of copies.  Where a bucket still
 holds several classes, blocks of its members compare short sketches of their
-signatures, and texts that look alike by those are compared in full on the
-spot.  Only links leave a task, so texts that share a passage but are no copies
-cost time but no rows.
+signatures.  Only texts that look alike by those are then sent there and
+compared in full.  Only links leave a task, so texts that share a passage but
+are no copies cost time but no rows.
 """
 
 from __future__ import annotations
@@ -35,8 +35,10 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 7
 #: Members of a bucket that one task compares with as many others.
 BLOCK = 512
-#: Links a member gets in one pass over a cell; passes go on until no two classes are linked.
+#: Links a member gets in one pass over a cell; cells where some member has more are passed over again.
 CLOSEST = 4
+#: Text handled at once, and texts: a shingle's key has 16 bits for the number of its text.
+PIECE_BYTES, PIECE_TEXTS = 1 << 20, 1 << 16
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _HASH_BITS = np.uint64(48)
@@ -73,6 +75,15 @@ def bags_of(texts: Texts, size: int = SHINGLE_WORDS) -> Bags:
     return Bags(keys, counts, np.searchsorted(keys, numbers << _HASH_BITS))
 
 
+def pieces(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[pa.RecordBatch]:
+    """Batches cut so that each of their text columns fits memory."""
+    for column in columns:
+        batches = chunks(batches, column, PIECE_BYTES)
+    for batch in batches:
+        for low in range(0, batch.num_rows, PIECE_TEXTS):
+            yield batch.slice(low, PIECE_TEXTS)
+
+
 def bag_signatures(bags: Bags, entries: int = BANDS * ROWS) -> np.ndarray:
     """Weighted MinHash signatures of bags, by Poisson processes over discretised weights.
 
@@ -141,7 +152,7 @@ def similarities(left: Texts, right: Texts) -> np.ndarray:
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in chunks(batches, "text"):
+    for batch in pieces(batches, "text"):
         texts = texts_of(batch.column("text"))
         signatures = bag_signatures(bags := bags_of(texts))
         keys, filled = bands_of(signatures).view(np.int64), np.diff(bags.first) > 0
@@ -155,7 +166,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _compare(similarity: float):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(chunks(batches, "left"), "right"):
+        for batch in pieces(batches, "left", "right"):
             alike = similarities(texts_of(batch.column("left")), texts_of(batch.column("right")))
             alike = pa.array(alike >= similarity - 1e-9)
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), alike], ["a", "b", "alike"])
@@ -171,7 +182,7 @@ def least_agreement(similarity: float, entries: int = BANDS * ROWS) -> float:
 def _bags_in_turn(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, shingle number and count for the bags of a table's ``text``, made a few megabytes at a time."""
     parts, row = [], 0
-    for batch in chunks(texts.to_batches(), "text"):
+    for batch in pieces(texts.to_batches(), "text"):
         bags = bags_of(texts_of(batch.column("text")))
         owner = row + np.repeat(np.arange(batch.num_rows), np.diff(bags.first))
         parts.append((owner, bags.shingles & ((np.uint64(1) << _HASH_BITS) - np.uint64(1)), bags.counts))
@@ -180,64 +191,89 @@ def _bags_in_turn(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return owner, np.unique(shingles, return_inverse=True)[1], counts
 
 
+def _look_alikes(cell: pa.Table, similarity: float) -> dict[int, np.ndarray]:
+    """For rows of a cell, those of other classes that their sketches resemble.
+
+    A pair that shares several buckets is listed in the first of them alone.
+    """
+    least = least_agreement(similarity)
+    kind, block = (cell.column(name).to_numpy() for name in ("class", "block"))
+    sketches = texts_of(cell.column("sketch")).data.reshape(len(kind), -1)
+    bands = cell.column("bands").combine_chunks().flatten().to_numpy().reshape(len(kind), -1)
+    bucket, low, high = (cell.column(name)[0].as_py() for name in ("bucket", "low", "high"))
+    right = np.flatnonzero(block == high)
+    others, near = sketches[right], {}
+    for i in np.flatnonzero(block == low):
+        agree = np.count_nonzero(others == sketches[i], axis=1)
+        alike = right[(agree >= least) & (kind[right] != kind[i])]
+        alike = alike[bands[i][np.argmax(bands[alike] == bands[i], axis=1)] == bucket]
+        if len(alike):
+            near[i] = alike
+    return near
+
+
+def _with_look_alikes(similarity: float):
+    """The members of a cell whose texts must be compared."""
+
+    def select(cell: pa.Table) -> pa.Table:
+        near = _look_alikes(cell, similarity)
+        rows = np.unique(np.concatenate([list(near), *near.values()])) if near else np.zeros(0, np.int64)
+        return cell.take(pa.array(rows.astype(np.int64)))
+
+    return select
+
+
 def _links_in_cell(similarity: float):
     """Links between classes in a cell: for each member at most ``CLOSEST``, to those most like it.
 
-    Sketches tell which texts to compare in full.  A pair that shares several
-    buckets is compared in the first of them alone.
+    ``more`` tells that a member has further ones.
     """
-    least = least_agreement(similarity)
 
     def links(cell: pa.Table) -> pa.Table:
-        node, kind, block = (cell.column(name).to_numpy() for name in ("node", "class", "block"))
-        sketches = texts_of(cell.column("sketch")).data.reshape(len(node), -1)
-        bands = cell.column("bands").combine_chunks().flatten().to_numpy().reshape(len(node), -1)
-        bucket, low, high = (cell.column(name)[0].as_py() for name in ("bucket", "low", "high"))
-        right = np.flatnonzero(block == high)
-        others, near = sketches[right], {}
-        for i in np.flatnonzero(block == low):
-            agree = np.count_nonzero(others == sketches[i], axis=1)
-            alike = right[(agree >= least) & (kind[right] != kind[i])]
-            alike = alike[bands[i][np.argmax(bands[alike] == bands[i], axis=1)] == bucket]
-            if len(alike):
-                near[i] = alike
-        pairs = [np.zeros((2, 0), np.int64)]
-        if near:
-            rows = np.unique(np.concatenate([list(near), *near.values()]))
-            owner, shingle, count = _bags_in_turn(cell.select(["text"]).take(pa.array(rows)))
-            first = np.searchsorted(owner, np.arange(len(rows) + 1))
-            total, own = np.bincount(owner, count, len(rows)), np.zeros(shingle.max() + 1, np.int64)
-            for i, alike in near.items():
-                at, alike_at = np.searchsorted(rows, i), np.searchsorted(rows, alike)
-                mine = slice(first[at], first[at + 1])
-                own[shingle[mine]] = count[mine]
-                both = np.bincount(owner, np.minimum(own[shingle], count), len(rows))[alike_at]
-                own[shingle[mine]] = 0
-                degree = both / (total[at] + total[alike_at] - both)
-                best = np.argsort(-degree, kind="stable")[:CLOSEST]
-                found = alike[best[degree[best] >= similarity - 1e-9]]
-                pairs.append(np.stack([np.full(len(found), node[i]), node[found]]))
-        a, b = np.concatenate(pairs, axis=1)
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+        near = _look_alikes(cell, similarity)
+        node, found, more = cell.column("node").to_numpy(), [np.zeros((2, 0), np.int64)], [np.zeros(0, bool)]
+        owner, shingle, count = _bags_in_turn(cell.select(["text"]))
+        first = np.searchsorted(owner, np.arange(len(node) + 1))
+        total, own = np.bincount(owner, count, len(node)), np.zeros(shingle.max(initial=0) + 1, np.int64)
+        for i, alike in near.items():
+            mine = slice(first[i], first[i + 1])
+            own[shingle[mine]] = count[mine]
+            both = np.bincount(owner, np.minimum(own[shingle], count), len(node))[alike]
+            own[shingle[mine]] = 0
+            degree = both / (total[i] + total[alike] - both)
+            best = np.argsort(-degree, kind="stable")
+            best = best[degree[best] >= similarity - 1e-9]
+            linked = node[alike[best[:CLOSEST]]]
+            found.append(np.stack([np.full(len(linked), node[i]), linked]))
+            more.append(np.full(len(linked), len(best) > CLOSEST))
+        a, b = np.concatenate(found, axis=1)
+        place = {name: pa.array(np.full(len(a), cell.column(name)[0].as_py())) for name in ("bucket", "low", "high")}
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b), **place, "more": np.concatenate(more)})
 
     return links
 
 
-def _cells(members: DataFrame, texts: DataFrame) -> DataFrame:
+CELL = ["bucket", "low", "high"]
+CELL_SCHEMA = "bucket long, low long, high long, block long, node long, class long, sketch binary, bands array<long>"
+
+
+def _cells(members: DataFrame, sketches: DataFrame) -> DataFrame:
     """Members of buckets with several classes, once for each pair of blocks they take part in."""
     mixed = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("class").alias("one"), F.max("class").alias("two"))
     blocks = F.ceil(F.col("size") / BLOCK)
     placed = members.join(mixed.where("one < two").select("bucket", blocks.alias("blocks")), "bucket").select(
         "*", F.pmod(F.xxhash64("node"), "blocks").alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
     )
-    return placed.join(texts, "node").select(
-        "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "class", "sketch", "bands", "text"
+    return placed.join(sketches, "node").select(
+        "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "class", "sketch", "bands"
     )
 
 
 def _links(members: DataFrame, sketches: DataFrame, bodies: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``a, b`` of similar nodes that connect all classes, from ``members`` (``bucket, node, leads``)."""
+    """Pairs ``a, b`` of similar nodes that connect all classes, from ``members`` (``bucket, node, leads``).
 
+    Sketches alone tell which texts a cell has to compare, so only those are sent to it.
+    """
     leaders = members.where("leads").select("bucket", F.col("node").alias("leader"))
     others = members.where("not leads").select("bucket", "node")
     led = others.join(leaders, "bucket").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
@@ -245,16 +281,20 @@ def _links(members: DataFrame, sketches: DataFrame, bodies: DataFrame, similarit
         bodies.select(F.col("node").alias("b"), F.col("text").alias("right")), "b"
     )
     results = texts.select("a", "b", "left", "right").mapInArrow(_compare(similarity), "a long, b long, alike boolean")
-    links = shared.stored(results.where("alike").select("a", "b"), "links")
-    bodies = sketches.join(bodies, "node")
-    while True:
+    links, unsettled = shared.stored(results.where("alike").select("a", "b"), "links"), None
+    while unsettled is None or not unsettled.isEmpty():
         roots = connected_components(links)
         classed = others.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("class"))
-        cells = _cells(classed, bodies).groupBy("bucket", "low", "high")
-        found = shared.stored(cells.applyInArrow(_links_in_cell(similarity), "a long, b long").distinct(), "links")
-        if found.isEmpty():
-            return links
-        links = links.union(found)
+        cells = _cells(classed, sketches)
+        if unsettled is not None:
+            cells = cells.join(unsettled, CELL, "left_semi")
+        alike = shared.stored(cells.groupBy(*CELL).applyInArrow(_with_look_alikes(similarity), CELL_SCHEMA), "look-alikes")
+        compared = alike.join(bodies, "node").select(*alike.columns, "text").groupBy(*CELL)
+        schema = "a long, b long, bucket long, low long, high long, more boolean"
+        found = shared.stored(compared.applyInArrow(_links_in_cell(similarity), schema), "links")
+        links = links.union(found.select("a", "b").distinct())
+        unsettled = found.where("more").select(*CELL).distinct()
+    return links
 
 
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
