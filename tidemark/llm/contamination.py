@@ -26,10 +26,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import shared
+from tidemark.llm.repeated_text import run_hashes
 from tidemark.llm.text import LOWER, Texts, Words, chunks, hash_ranges, mix, texts_of, words_of
 
 SIMILARITY = 0.8
-#: Items of fewer words occur by chance; they are not searched for.
+#: Items of fewer words have no room for an edit; they are searched for word by word.
 LEAST_WORDS = 5
 #: Items searched for in one pass over the documents; more take further passes.
 ITEMS_AT_ONCE = 20_000
@@ -41,6 +42,8 @@ SCALES = ((LEAST_WORDS, 4, 3), (12, 10, 6))
 
 _ALPHANUMERIC = np.isin(np.arange(256), [*range(48, 58), *range(65, 91), *range(97, 123)]) | (np.arange(256) >= 128)
 _TABLE = np.uint64((1 << 20) - 1)
+#: Text searched at once.
+PIECE_BYTES = 1 << 20
 FOUND_SCHEMA = "doc_id long, item_id long, similarity double, edits int, first_word long, item_words int"
 
 
@@ -55,13 +58,13 @@ def sampled_steps(walk: int, steps: int, samples: int) -> set[int]:
 
 
 def walk_keys(
-    words: np.ndarray, starts: np.ndarray, limit: np.ndarray, walk: int, steps: int, samples: int, tables: list | None = None
+    words: np.ndarray, starts: np.ndarray, limit: np.ndarray, walk: int, steps: int, samples: int, table: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """Keys of one walk from each start that stays below its ``limit``.
 
-    ``tables`` has, for each sampled position, which keys can still become
-    those of an item; other starts are given up early.  Returns the starts
-    left, their keys, and the keys at each sampled position.
+    ``table`` has one bit for each sampled position, which tells what keys can
+    still become those of an item; other starts are given up early.  Returns
+    the starts left, their keys, and the keys at each sampled position.
     """
     seed, chosen = mix(np.array([walk + 1], np.uint64))[0], sampled_steps(walk, steps, samples)
     at, key, trail = starts, mix(words[starts] ^ seed), []
@@ -70,8 +73,8 @@ def walk_keys(
         alive = at < limit
         if step in chosen:
             key = mix(key + words[np.minimum(at, len(words) - 1)])
-            if tables is not None:
-                alive &= tables[len(trail)][key & _TABLE]
+            if table is not None:
+                alive &= (table[key & _TABLE] >> len(trail) & 1).astype(bool)
             trail.append(key[alive])
         if not alive.all():
             starts, at, key, limit = starts[alive], at[alive], key[alive], limit[alive]
@@ -85,7 +88,9 @@ class ItemIndex:
     ids: np.ndarray
     words: np.ndarray
     first: np.ndarray
-    scales: list[tuple[int, int, int, np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]]
+    scales: list[tuple[int, int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
+    #: For each number of words below ``LEAST_WORDS``: the hashes of items that long, sorted, and the items.
+    short: list[tuple[int, np.ndarray, np.ndarray]]
 
     @staticmethod
     def build(ids: np.ndarray, column: pa.Array) -> ItemIndex:
@@ -96,17 +101,22 @@ class ItemIndex:
             most = SCALES[i + 1][0] if i + 1 < len(SCALES) else np.inf
             own = np.flatnonzero(((sizes >= least) & (sizes < most))[owner])
             for walk in range(WALKS) if len(own) else ():
-                tables = []
+                table = np.zeros(int(_TABLE) + 1, np.uint8)
                 starts, keys, _ = walk_keys(hashes, own, first[owner[own] + 1], walk, steps, samples)
                 # Keys at each sampled position, of walks that stay within their item to the end.
                 _, _, trail = walk_keys(hashes, starts, first[owner[starts] + 1], walk, steps, samples)
-                for part in trail:
-                    table = np.zeros(int(_TABLE) + 1, bool)
-                    table[part & _TABLE] = True
-                    tables.append(table)
+                for bit, part in enumerate(trail):
+                    table[part & _TABLE] |= np.uint8(1 << bit)
                 order = np.argsort(keys, kind="stable")
-                scales.append((walk, steps, samples, keys[order], starts[order], np.unique(hashes[starts]), tables))
-        return ItemIndex(ids, hashes, first, scales)
+                scales.append((walk, steps, samples, keys[order], starts[order], np.unique(hashes[starts]), table))
+        short = []
+        for size in range(1, LEAST_WORDS):
+            items = np.flatnonzero(sizes == size)
+            if len(items):
+                keys = run_hashes(hashes, size)[first[items]]
+                order = np.argsort(keys, kind="stable")
+                short.append((size, keys[order], items[order]))
+        return ItemIndex(ids, hashes, first, scales, short)
 
 
 def edit_distance(item: np.ndarray, region: np.ndarray) -> tuple[int, int]:
@@ -142,6 +152,26 @@ def _alike(places: np.ndarray, words: np.ndarray, index: ItemIndex, similarity:
     return shared >= similarity * size
 
 
+def _matches(found: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``found`` and in the sorted ``keys`` that hold the same key, every pair of them."""
+    low, high = np.searchsorted(keys, found, "left"), np.searchsorted(keys, found, "right")
+    many = high - low
+    return np.repeat(np.arange(len(found)), many), np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
+
+
+def _short_items(hashes: np.ndarray, words: Words, limit: np.ndarray, index: ItemIndex) -> list[tuple[int, int, float, int, int, int]]:
+    """The first place in each text of every item that is too short for an edit."""
+    found = []
+    for size, keys, items in index.short:
+        starts = np.flatnonzero(limit - np.arange(len(hashes)) >= size)
+        at, key = _matches(run_hashes(hashes, size)[starts], keys)
+        text = np.searchsorted(words.first, starts[at], "right") - 1
+        pairs, first = np.unique(np.stack([text, items[key]]), axis=1, return_index=True)
+        places = starts[at[first]] - words.first[pairs[0]]
+        found += [(t, i, 1.0, 0, place, size) for t, i, place in zip(*pairs.tolist(), places.tolist(), strict=True)]
+    return found
+
+
 def find_items(texts: Texts, index: ItemIndex, similarity: float = SIMILARITY) -> list[tuple[int, int, float, int, int, int]]:
     """(text, item, similarity, edits, first word of the window, item's words), the best place of each pair."""
     hashes, words = word_stream(texts)
@@ -149,25 +179,27 @@ def find_items(texts: Texts, index: ItemIndex, similarity: float = SIMILARITY) -
         return []
     limit = np.repeat(words.first[1:], np.diff(words.first))
     item_of = np.repeat(np.arange(len(index.ids)), np.diff(index.first))
-    begun, hits = {}, []
-    for walk, steps, samples, keys, places, first_words, tables in index.scales:
+    begun, hits = {}, [np.zeros(0, np.int64)]
+    # A hit is its item, its text and how far from the text's begin the item would start, which may be before it.
+    longest, n_texts = int(np.diff(index.first).max(initial=0)), len(texts.offsets) - 1
+    for walk, steps, samples, keys, places, first_words, table in index.scales:
         if steps not in begun:
-            table = np.zeros(int(_TABLE) + 1, bool)
-            table[first_words & _TABLE] = True
+            known = np.zeros(int(_TABLE) + 1, bool)
+            known[first_words & _TABLE] = True
             for other in index.scales:
                 if other[1] == steps:
-                    table[other[5] & _TABLE] = True
-            begun[steps] = np.flatnonzero(table[hashes & _TABLE])
+                    known[other[5] & _TABLE] = True
+            begun[steps] = np.flatnonzero(known[hashes & _TABLE])
         starts = begun[steps]
-        starts, found, _ = walk_keys(hashes, starts, limit[starts], walk, steps, samples, tables)
-        low, high = np.searchsorted(keys, found, "left"), np.searchsorted(keys, found, "right")
-        many = high - low
-        place = places[np.repeat(low, many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)]
-        starts = np.repeat(starts, many)
-        item = item_of[place]
-        hits.append(np.stack([np.searchsorted(words.first, starts, "right") - 1, item, starts - (place - index.first[item])], 1))
-    best = {}
-    places = np.unique(np.concatenate(hits), axis=0) if hits else np.zeros((0, 3), np.int64)
+        starts, found, _ = walk_keys(hashes, starts, limit[starts], walk, steps, samples, table)
+        at, key = _matches(found, keys)
+        starts, place = starts[at], places[key]
+        item, text = item_of[place], np.searchsorted(words.first, starts, "right") - 1
+        begins = starts - words.first[text] - (place - index.first[item]) + longest
+        hits.append(np.unique((item * n_texts + text) << 32 | begins))
+    best, hits = {}, np.unique(np.concatenate(hits))
+    item, text = np.divmod(hits >> 32, n_texts)
+    places = np.stack([text, item, (hits & 0xFFFFFFFF) - longest + words.first[text]], 1)
     for text, item, start in places[_alike(places, hashes, index, similarity)].tolist():
         wanted = index.words[index.first[item] : index.first[item + 1]]
         slack = int(len(wanted) * (1 - similarity)) + 1
@@ -179,7 +211,8 @@ def find_items(texts: Texts, index: ItemIndex, similarity: float = SIMILARITY) -
         if known is None or edits < known[1]:
             first_word = max(0, low + end - len(wanted) - int(words.first[text]))
             best[text, item] = (1 - edits / len(wanted), edits, first_word, len(wanted), start)
-    return [(t, i, *found[:4]) for (t, i), found in best.items() if found[0] >= similarity - 1e-9]
+    long = [(t, i, *found[:4]) for (t, i), found in best.items() if found[0] >= similarity - 1e-9]
+    return long + _short_items(hashes, words, limit, index)
 
 
 def contaminated(
@@ -189,9 +222,11 @@ def contaminated(
 
     ``similarity`` is one minus word edits per item word.  The items are
     searched for in blocks of ``at_once``, one pass over the documents each,
-    so memory has a bound however large the benchmark is.  Items that are
-    NULL, empty or shorter than ``LEAST_WORDS`` words are not searched for;
-    repeated items are reported under each of their ids.
+    so memory has a bound however large the benchmark is.  Items without words,
+    NULL included, are in no document; those of fewer than ``LEAST_WORDS``
+    words are found only as they are.  Repeated items are reported under each
+    of their ids.  An empty benchmark or table gives no pairs.  Very long texts
+    are searched whole.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -201,7 +236,7 @@ def contaminated(
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
         index = ItemIndex.build(own["item_id"].to_numpy(), own["text"])
-        if index.scales:
+        if index.scales or index.short:
             found = found.union(texts.mapInArrow(_search(index, similarity), FOUND_SCHEMA))
     return found
 
@@ -210,7 +245,7 @@ def _search(index: ItemIndex, similarity: float):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [c.split()[0] for c in FOUND_SCHEMA.split(", ")]
         kinds = [pa.int64(), pa.int64(), pa.float64(), pa.int32(), pa.int64(), pa.int32()]
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", PIECE_BYTES):
             rows = find_items(texts_of(batch.column("text")), index, similarity)
             if rows:
                 text, item, *rest = zip(*rows, strict=True)
