@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm import shared
+
 
 def normalised(text: Column) -> Column:
     """Every run of ASCII white space becomes one blank; NULL counts as empty."""
@@ -35,16 +37,19 @@ def exact_duplicates(
     copies before the shuffle, so each partition sends one row per distinct
     text, however many copies it holds.  Groups of one are then dropped, and
     what is left joins back by hash; adaptive execution splits a group that
-    holds a large part of the rows.
+    holds a large part of the rows.  Rows are numbered once, on shared storage:
+    numbered anew for each side of the join they could differ, and a group
+    would lose all its rows.
 
     A NULL text equals the empty one.  Of rows that repeat both id and text,
     one stays.  Input columns may have any name.
     """
-    keyed = documents.select(
-        F.struct("*").alias("document"),
-        F.col(id_column).alias("id"),
-        F.monotonically_increasing_id().alias("row"),
-        normalised(F.col(text_column)).alias("body"),
+    numbered = shared.stored(documents.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")), "numbered")
+    keyed = numbered.select(
+        "document",
+        F.col("document").getField(id_column).alias("id"),
+        "row",
+        normalised(F.col("document").getField(text_column)).alias("body"),
     )
     groups = (
         keyed.groupBy(digest(F.col("body")).alias("hash"), "body")
