@@ -28,7 +28,7 @@ FANOUT = 16
 
 
 class Manifest(NamedTuple):
-    """``leaves`` have their ``tree`` and ``rank``; ``trees`` have ``size`` and ``subroot``.
+    """``leaves`` have the number of their ``tree`` and their ``rank`` in it.
 
     ``levels[h]`` has the records (``digest``, ``children``) of nodes ``h + 1``
     steps above the leaves, ``top_levels[h]`` those above the subroots.
@@ -36,7 +36,6 @@ class Manifest(NamedTuple):
 
     root: str | None
     leaves: DataFrame
-    trees: DataFrame
     levels: list[DataFrame]
     top_levels: list[DataFrame]
 
@@ -95,11 +94,10 @@ def build_manifest(leaves: DataFrame, group: str = "source", order: str = "doc_i
     placed = ranked.join(trees, F.col(group).eqNullSafe(F.col("__group")))
     placed = placed.select(*leaves.columns, "tree", "size", (F.col("place") - F.col("first")).alias("rank"))
     subroots, levels = _build(placed.select("tree", "size", "rank", F.col(digest).alias("digest")), largest or 0)
-    trees = shared.stored(trees.select("tree", "size").join(subroots.withColumnRenamed("digest", "subroot"), "tree"), "manifest-trees")
-    top = trees.select(F.lit(0).alias("tree"), F.lit(count).alias("size"), F.col("tree").alias("rank"), F.col("subroot").alias("digest"))
+    top = subroots.select(F.lit(0).alias("tree"), F.lit(count).alias("size"), F.col("tree").alias("rank"), "digest")
     roots, top_levels = _build(top, count)
     root = roots.first()
-    return Manifest(root["digest"] if root else None, placed, trees, levels, top_levels)
+    return Manifest(root["digest"] if root else None, placed, levels, top_levels)
 
 
 def _segment(digit: Column) -> Column:
@@ -110,14 +108,19 @@ def _segment(digit: Column) -> Column:
 
 
 def _descend(nodes: DataFrame, records: DataFrame) -> DataFrame:
-    """The children of all nodes (``node, digest, path`` and others), with what lies beside them added to the path."""
+    """The children of all nodes (``node, digest, path`` and others), with what lies beside them added to the path.
+
+    Nodes without a record here belong to a lower tree, which begins further down; they stay.
+    """
     others = [c for c in nodes.columns if c not in ("node", "digest", "path")]
-    opened = nodes.join(records, "digest").select(*others, "node", "path", "children", F.posexplode("children").alias("digit", "digest"))
+    found = F.coalesce("children", F.array("digest"))
+    opened = nodes.join(records, "digest", "left").select(*others, "node", "path", "children", F.posexplode(found).alias("digit", "digest"))
+    lower = F.col("children").isNull()
     return opened.select(
         *others,
-        (F.col("node") * FANOUT + F.col("digit")).alias("node"),
+        F.when(lower, F.col("node")).otherwise(F.col("node") * FANOUT + F.col("digit")).alias("node"),
         "digest",
-        F.concat("path", _segment(F.col("digit"))).alias("path"),
+        F.when(lower, F.col("path")).otherwise(F.concat("path", _segment(F.col("digit")))).alias("path"),
     )
 
 
@@ -128,12 +131,9 @@ def proofs(manifest: Manifest) -> DataFrame:
     nodes = spark.createDataFrame([(0, manifest.root)], "node long, digest string").where("digest is not null").withColumn("path", none)
     for records in reversed(manifest.top_levels):
         nodes = _descend(nodes, records)
-    nodes = nodes.withColumnRenamed("node", "tree").join(manifest.trees.select("tree", "size", "subroot"), "tree")
-    nodes = nodes.withColumn("node", F.lit(0).cast("long"))
-    for above in range(len(manifest.levels) - 1, 0, -1):
-        # Lower trees begin further down.
-        tall = F.col("size") > FANOUT**above
-        nodes = _descend(nodes.where(tall), manifest.levels[above]).unionByName(nodes.where(~tall))
+    nodes = nodes.select(F.col("node").alias("tree"), F.lit(0).cast("long").alias("node"), "digest", F.col("digest").alias("subroot"), "path")
+    for records in reversed(manifest.levels[1:]):
+        nodes = _descend(nodes, records)
     if manifest.levels:
         nodes = nodes.join(manifest.levels[0], "digest", "left")
     else:
