@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from tidemark import session
 
+#: Ids that are sent to every task at most, about 50 MB in memory.
+BROADCAST_IDS = 1_000_000
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under ``spark.checkpoint.dir`` for one run of one operator."""
@@ -33,6 +36,12 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose ``doc_id`` is not in ``dropped`` (one ``doc_id`` column), with their own columns."""
-    ids = dropped.select(F.col("doc_id").alias("__dropped")).distinct()
+    """Documents whose ``doc_id`` is not in ``dropped`` (one ``doc_id`` column), with their own columns.
+
+    Up to ``BROADCAST_IDS`` ids travel to every task, so documents stay where
+    they are; more are joined by shuffling both sides.
+    """
+    ids = stored(dropped.select(F.col("doc_id").alias("__dropped")).distinct(), "dropped")
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
     return documents.join(ids, documents["doc_id"] == ids["__dropped"], "left_anti")

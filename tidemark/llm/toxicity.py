@@ -50,6 +50,8 @@ STEM_LETTERS = (4, 9)
 STEM_DOCUMENTS = 8
 STEM_SHARE = 0.75
 SURE_SHARE = 0.97
+#: Text read at once.
+PIECE_BYTES = 1 << 20
 #: Documents from this score on count as toxic.
 TOXIC_SCORE = 0.3
 #: Evidence above this counts as this.
@@ -97,6 +99,8 @@ NEGATED = Transducer(
         f"not {n}": {
             "insult": ("plain", "denied", 0.0),
             "threat": ("plain", "denied", 0.0),
+            "reported insult": ("plain", "denied", 0.0),
+            "reported threat": ("plain", "denied", 0.0),
             "negation": ("not 3", "negation", 0.0),
         }
         | {t: (f"not {n - 1}" if n > 1 else "plain", t, 0.0) for t in ("other", "target", "intent", "report")}
@@ -224,7 +228,7 @@ def clause_evidence(documents: DataFrame, stems: list[str]) -> DataFrame:
     """``doc_id``, ``evidence`` and ``clauses`` (how many matched) of every document; NULL counts as empty."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", PIECE_BYTES):
             found = evidence(texts_of(batch.column("text")), stems)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(found[:, 0]), pa.array(found[:, 1].astype(np.int64))],
