@@ -73,7 +73,7 @@ def test_report_selects_checks_by_tag(spark, sf0001):
     w = reports.warehouse(spark, sf0001)
     now = dt.datetime(2026, 2, 22, tzinfo=UTC)
     warn = checks.quality_report(w, now, tags=["warn"]).collect()
-    assert {r["severity"] for r in warn} == {"warn"} and len(warn) == 6
+    assert {r["check_name"] for r in warn} == {"raw_freshness", "revenue_cast_failure", "stage_drift"} and len(warn) == 3
     fct = checks.quality_report(w, now, tags=["fct_opportunities"]).collect()
     assert {r["model"] for r in fct} == {"fct_opportunities"} and len(fct) == 6
     assert checks.quality_report(w, now, tags=["no such tag"]).count() == 0

@@ -16,6 +16,12 @@ def _via_decimal(text: Column, scale: int) -> Column:
     return strip_zeros(text.try_cast(T.DecimalType(38, scale)).cast(T.StringType()))
 
 
+def _rounded(c: Column, digits: int) -> Column:
+    """A value with so many significant digits as plain text, NULL if that reads back as another one."""
+    text = F.format_string(f"%.{digits - 1}E", c.cast("double"))
+    return F.when(text.cast("double") == c, _via_decimal(text, 9))
+
+
 def plain_number_text(c: Column) -> Column:
     """A floating-point value as plain decimal text.
 
@@ -27,13 +33,15 @@ def plain_number_text(c: Column) -> Column:
     the same digits (``3.5E8 -> '350000000'``, ``1.0E-5 -> '0.00001'``).
     Large values have at most 9 fraction digits and small ones at most 38,
     so both decimal types hold them exactly; anything beyond keeps Java's
-    text.  NaN and infinities keep their names.
+    text.  Java prints some large values with a digit too many (``2.0E23`` as
+    ``1.9999999999999998E23``), so fewer digits are tried first for them.  NaN
+    and infinities keep their names.
     """
     s = c.cast(T.StringType())
     return (
         F.when(c.isNull(), F.lit(None).cast(T.StringType()))
         .when(~s.contains("E"), F.regexp_replace(s, r"\.0\z", ""))
-        .when(s.rlike(r"E[0-9]"), F.coalesce(_via_decimal(s, 9), _via_decimal(s, 0), s))
+        .when(s.rlike(r"E[0-9]"), F.coalesce(_rounded(c, 15), _rounded(c, 16), _via_decimal(s, 9), _via_decimal(s, 0), s))
         .otherwise(F.coalesce(_via_decimal(s, 38), s))
     )
 

@@ -42,6 +42,8 @@ class Check:
     kind: str
     violations: Callable[[Models], DataFrame]
     column: str | None = None
+    #: What a run can choose the check by; a severity is no tag.
+    tags: tuple[str, ...] = ()
 
 
 def _not_null(model: str, column: str) -> Check:
@@ -79,6 +81,7 @@ def all_checks(now: dt.datetime) -> list[Check]:
         Check(
             "raw_freshness", "raw_opportunities", WARN, "freshness",
             lambda m: q.check_freshness(m["raw_opportunities"], "extracted_at", now, FRESHNESS_MAX_AGE),
+            tags=("warn",),
         ),
         _not_null("stg_accounts", "account_id"),
         _unique("stg_accounts", "account_id"),
@@ -88,6 +91,7 @@ def all_checks(now: dt.datetime) -> list[Check]:
             lambda m: q.check_cast_failure(
                 revenue_pairs(m["raw_accounts"]), "raw_value", "typed_value", REVENUE_FAILURE_THRESHOLD
             ),
+            tags=("warn",),
         ),
         _not_null("stg_contacts", "contact_id"),
         _not_null("stg_opportunities", "opportunity_id"),
@@ -112,10 +116,12 @@ def all_checks(now: dt.datetime) -> list[Check]:
         Check(
             "stage_drift", "fct_opportunities", WARN, "stage_drift",
             lambda m: stage_drift(m["fct_opportunities"]),
+            tags=("warn",),
         ),
         Check(
             "volume_diagnostic", "fct_opportunities", WARN, "volume",
             lambda m: q.check_daily_volume(analytics.close_day_volume(m["fct_opportunities"], now), "opportunities"),
+            tags=("info",),
         ),
         _not_null("history_snapshot", "opportunity_id"),
         _not_null("history_snapshot", "snapshot_date"),
@@ -169,8 +175,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def tags_of(check: Check) -> set[str]:
-    """Tags a check can be selected by: its severity, kind, model and name."""
-    return {check.severity, check.kind, check.model, check.name}
+    """What a check can be selected by: its own tags, its kind, model and name."""
+    return {*check.tags, check.kind, check.model, check.name}
 
 
 def quality_report(
@@ -178,8 +184,8 @@ def quality_report(
 ) -> DataFrame:
     """Status of every check: ``pass``, or ``fail`` (error) / ``warn`` (warn).
 
-    ``tags`` keeps only checks carrying one of them, for example ``["warn"]``
-    for the diagnostics pass or ``["fct_opportunities"]`` for one model.
+    ``tags`` keeps only checks carrying one of them, for example
+    ``["fct_opportunities"]`` for one model.
     """
     checks = all_checks(now) if checks is None else checks
     if tags is not None:
@@ -190,6 +196,23 @@ def quality_report(
     return union_all(count_row(c, models) for c in checks)
 
 
+def diagnostics(models: Models, now: dt.datetime, tags: Iterable[str] = ("warn", "info")) -> DataFrame:
+    """The pass after a refresh: checks with one of ``tags`` report what they find and never fail the run."""
+    wanted = set(tags)
+    frames = [
+        count_row(check, models).select(
+            "check_name", "model", F.lit(tag).alias("tag"), "failures", status_of(WARN, F.col("failures")).alias("status")
+        )
+        for check in all_checks(now)
+        for tag in check.tags
+        if tag in wanted
+    ]
+    if not frames:
+        schema = "check_name string, model string, tag string, failures long, status string"
+        return models["raw_opportunities"].sparkSession.createDataFrame([], schema)
+    return union_all(frames)
+
+
 def select_checks(checks: list[Check], *, kinds: Iterable[str] | None = None, models: Iterable[str] | None = None):
     kinds = set(kinds) if kinds is not None else None
     models = set(models) if models is not None else None

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -23,12 +24,23 @@ from tidemark.operators.upsert import replace_by_key
 from tidemark.plans import checks as chk
 from tidemark.plans import models as mdl
 from tidemark.plans.models import SNAPSHOT_COLUMNS
+from tidemark.plans.quarantine import set_aside
 from tidemark.sources import exports
 from tidemark.sources.contracts import ACCOUNT, CONTACT, OBJECTS, OPPORTUNITY, ObjectSpec
 from tidemark.sources.store import TableStore
 
 WATERMARKS = "sync_watermarks"
 MARKERS = "refresh_markers"
+#: Which object finished under which run, so that a retry loads only the others.
+LEDGER = "load_runs"
+LEDGER_SCHEMA = T.StructType(
+    [
+        T.StructField("dag_run_id", T.StringType()),
+        T.StructField("sf_object", T.StringType()),
+        T.StructField("loaded_rows", T.LongType()),
+        T.StructField("finished_at", T.TimestampType()),
+    ]
+)
 
 
 @dataclass(frozen=True)
@@ -69,10 +81,12 @@ def extract_batch(
 
 
 def write_raw(store: TableStore, spec: ObjectSpec, batch: DataFrame, batch_keys: int) -> str:
-    """Replace the batch's keys in the raw table and write the result."""
-    target = store.read(spec.raw_table, spec.raw_schema())
-    merged = replace_by_key(target.select(*spec.raw_columns), batch, [spec.key], batch_key_count=batch_keys)
-    return store.write(spec.raw_table, merged)
+    """Replace the batch's keys in the raw table, rewriting only the buckets that hold them."""
+
+    def merge(target: DataFrame) -> DataFrame:
+        return replace_by_key(target, batch, [spec.key], batch_key_count=batch_keys)
+
+    return store.upsert(spec.raw_table, spec.key, batch, merge)
 
 
 def ingest_object(
@@ -150,10 +164,33 @@ def extraction_run(
         except Exception as exc:  # each object commits or fails on its own
             return LoadResult(spec.sf_object, error=f"{type(exc).__name__}: {exc}")
 
-    if not parallel:
-        return [load_one(spec) for spec in objects]
-    with ThreadPoolExecutor(max_workers=len(objects)) as pool:
-        return list(pool.map(load_one, objects))
+    with ThreadPoolExecutor(max_workers=len(objects) if parallel and objects else 1) as pool:
+        results = list(pool.map(load_one, objects))
+    finished = [(run.run_id, r.sf_object, r.batch_rows, run.time) for r in results if r.error is None]
+    if finished:
+        ledger = store.read(LEDGER, LEDGER_SCHEMA)
+        store.write(LEDGER, ledger.union(store.spark.createDataFrame(finished, LEDGER_SCHEMA)))
+    return results
+
+
+def raise_failed(results: list[LoadResult]) -> None:
+    """Report a run as failed, naming its objects, if any of its loads failed."""
+    if failed := [f"{r.sf_object}: {r.error}" for r in results if r.error]:
+        raise RuntimeError("loads failed: " + "; ".join(failed))
+
+
+def retry_run(store: TableStore, sources: dict[str, DataFrame], run: Run, **options) -> list[LoadResult]:
+    """Load the objects that no run with this id has finished; nothing of the others is read or written."""
+    ledger = store.read(LEDGER, LEDGER_SCHEMA).where(F.col("dag_run_id") == run.run_id)
+    finished = {r[0] for r in ledger.select("sf_object").distinct().collect()}
+    return extraction_run(store, sources, run, tuple(s for s in OBJECTS if s.sf_object not in finished), **options)
+
+
+def load_report(store: TableStore, run_id: str) -> DataFrame:
+    """Rows each object loaded under a run, next to its mark."""
+    ledger = store.read(LEDGER, LEDGER_SCHEMA).where(F.col("dag_run_id") == run_id)
+    latest = ledger.groupBy("sf_object").agg(F.max_by("loaded_rows", "finished_at").alias("loaded_rows"))
+    return latest.join(store.read(WATERMARKS), "sf_object").select("sf_object", "loaded_rows", "last_systemmodstamp", "updated_at")
 
 
 # ------------------------------------------------------------------ refresh
@@ -177,6 +214,9 @@ CHECK_READS = {
     ("relationships_account_id", "fct_opportunities"): ("dim_accounts",),
 }
 
+#: The current-state table of each source object.
+CURRENT_MODELS = {ACCOUNT: mdl.CURRENT_ACCOUNTS, CONTACT: mdl.CURRENT_CONTACTS, OPPORTUNITY: mdl.CURRENT_OPPORTUNITIES}
+
 HISTORY = "history_snapshot"
 #: Snapshots taken before this store existed, in its base folder.
 LANDED_HISTORY = "opportunity_snapshots"
@@ -233,15 +273,35 @@ class RefreshResult:
     marker_recorded: bool = False
 
 
-def refresh_warehouse(store: TableStore, run: Run, *, pipeline: str = PIPELINE) -> RefreshResult:
+#: Loads this much older than the last refresh are merged once more, in case they ended after it began.
+LOAD_MARGIN = dt.timedelta(days=1)
+
+
+def recent_loads(raw: DataFrame, since: dt.datetime | None) -> DataFrame:
+    """Raw rows that a merge can still learn from: those loaded about ``since`` or later.
+
+    Parquet skips files whose rows were all loaded before.  Rows without a load
+    time may be from any load and stay in.
+    """
+    if since is None:
+        return raw
+    return raw.where(F.col("extracted_at").isNull() | (F.col("extracted_at") >= F.lit(since - LOAD_MARGIN)))
+
+
+def refresh_warehouse(store: TableStore, run: Run, *, pipeline: str = PIPELINE, quarantine: bool = False) -> RefreshResult:
     """The gated transformation run.
 
     Gate on the newest raw load; build staging views, current state, the
     dimension, the fact and the day's snapshot in dependency order; run each
     model's checks right after writing it; skip every model downstream of a
     failed error check; record the gate-time marker only if no error check
-    failed.  Snapshots landed in the base folder are taken over first.  Current-state tables merge incrementally when the store already
-    holds them and are built from scratch otherwise.
+    failed.  Snapshots landed in the base folder are taken over first.
+
+    Current-state tables merge the loads since the last refresh when the store
+    already holds them and are built from scratch otherwise.  With
+    ``quarantine``, records that would fail an error check are set aside first
+    and all models are built from the rest; an opportunity may be fit for use
+    again once its account has arrived, so nothing is merged then.
     """
     spark = store.spark
     raws = {
@@ -254,8 +314,18 @@ def refresh_warehouse(store: TableStore, run: Run, *, pipeline: str = PIPELINE)
     gate = wm.freshness_gate(marker, state, pipeline).first().asDict()
     if not gate["should_run"]:
         return RefreshResult(False, gate, [])
+    landed = store.read(LANDED_HISTORY, history_schema())
+    if quarantine:
+        remaining = set_aside(store, {**raws, LANDED_HISTORY: landed})
+        landed = remaining.pop(LANDED_HISTORY)
+        raws = remaining
     if store.has(LANDED_HISTORY):
-        seed_history(store, store.read(LANDED_HISTORY))
+        seed_history(store, landed)
+
+    def merged(model: Callable[..., DataFrame], staging: Callable[[DataFrame], DataFrame], table: str, raw: str) -> DataFrame:
+        target = None if quarantine else store.read(table)
+        loads = raws[raw] if target is None else recent_loads(raws[raw], gate["stored_marker"])
+        return model(staging(loads), target)
 
     built: dict[str, DataFrame] = dict(raws)
     failed_error: set[str] = set()
@@ -287,10 +357,10 @@ def refresh_warehouse(store: TableStore, run: Run, *, pipeline: str = PIPELINE)
         "stg_accounts": lambda: mdl.stg_accounts(built["raw_accounts"]),
         "stg_contacts": lambda: mdl.stg_contacts(built["raw_contacts"]),
         "stg_opportunities": lambda: mdl.stg_opportunities(built["raw_opportunities"]),
-        "current_accounts": lambda: mdl.current_accounts(built["stg_accounts"], store.read("current_accounts")),
-        "current_contacts": lambda: mdl.current_contacts(built["stg_contacts"], store.read("current_contacts")),
-        "current_opportunities": lambda: mdl.current_opportunities(
-            built["stg_opportunities"], store.read("current_opportunities")
+        "current_accounts": lambda: merged(mdl.current_accounts, mdl.stg_accounts, "current_accounts", "raw_accounts"),
+        "current_contacts": lambda: merged(mdl.current_contacts, mdl.stg_contacts, "current_contacts", "raw_contacts"),
+        "current_opportunities": lambda: merged(
+            mdl.current_opportunities, mdl.stg_opportunities, "current_opportunities", "raw_opportunities"
         ),
         "dim_accounts": lambda: mdl.dim_accounts(built["current_accounts"]),
         "fct_opportunities": lambda: mdl.fct_opportunities(built["current_opportunities"], built["dim_accounts"]),
@@ -314,3 +384,16 @@ def refresh_warehouse(store: TableStore, run: Run, *, pipeline: str = PIPELINE)
     order = {(c.name, c.model): i for i, c in enumerate(all_checks)}
     report.sort(key=lambda r: order[(r[0], r[1])])
     return RefreshResult(True, gate, report, recorded)
+
+
+def rebuild_current_state(store: TableStore) -> None:
+    """Replace current state, dimension and fact by new builds from every raw row, whatever they held before.
+
+    Deletes take effect: an entity whose newest version is deleted is gone.  The
+    snapshot history stays.
+    """
+    for spec, model in CURRENT_MODELS.items():
+        staged = model.staging.apply(store.read(spec.raw_table, spec.raw_schema()))
+        store.write(model.name, model.build(staged, propagate_deletes=True))
+    store.write("dim_accounts", mdl.dim_accounts(store.read("current_accounts")))
+    store.write("fct_opportunities", mdl.fct_opportunities(store.read("current_opportunities"), store.read("dim_accounts")))

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark import session
 from tidemark.functions.casts import text_to_utc
 from tidemark.operators import quality as q
-from tidemark.plans import analytics, checks, hierarchy, models, win_model
+from tidemark.plans import analytics, checks, hierarchy, history, jobs, models, win_model
+from tidemark.sources.contracts import OPPORTUNITY
 from tidemark.sources.tables import load
 
 UTC = dt.timezone.utc
@@ -266,6 +267,33 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.quality_report(warehouse(spark, data_dir).materialized(), DIAGNOSTICS_TIME)
 
 
+def diagnostics_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.diagnostics(warehouse(spark, data_dir), DIAGNOSTICS_TIME)
+
+
+def opportunity_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions from past loads and from the present export, whether or not it was loaded."""
+    raw = warehouse(spark, data_dir).raw_opportunities
+    export, _ = jobs.extract_batch(load(spark, data_dir, "opportunity_feed"), OPPORTUNITY, None, jobs.Run(REFRESH_TIME, ""))
+    return history.version_history(models.stg_opportunities(raw.select(*export.columns).union(export)))
+
+
+def stage_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.stage_velocity(_history(spark, data_dir))
+
+
+def open_amount_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.open_amount_bridge(_history(spark, data_dir))
+
+
+def owner_pipeline_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.owner_pipeline_trend(_history(spark, data_dir), warehouse(spark, data_dir).current_opportunities)
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.forecast_backtest(_history(spark, data_dir), warehouse(spark, data_dir).current_opportunities)
+
+
 def win_likelihood_model(spark: SparkSession, data_dir: str) -> DataFrame:
     w = warehouse(spark, data_dir)
     return win_model.score_open(w.current_opportunities, w.dim_accounts)

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from tidemark import session
 from tidemark.operators import watermarks as wm
-from tidemark.plans import checks, jobs, models
+from tidemark.plans import checks, jobs, models, quarantine
 from tidemark.sources import exports
 from tidemark.sources.contracts import ACCOUNT, CONTACT, FEED_TABLES, OBJECTS, OPPORTUNITY, ObjectSpec
 from tidemark.sources.store import TableStore
@@ -35,6 +35,8 @@ EXTRACTION = jobs.Run(dt.datetime(2026, 3, 14, 2, 0, tzinfo=UTC), "scheduled__20
 EXTRACTION_RERUN = jobs.Run(dt.datetime(2026, 3, 14, 2, 30, tzinfo=UTC), EXTRACTION.run_id)
 # The hourly refresh that follows the 2026-02-14 load, and its completion time.
 REFRESH = jobs.Run(dt.datetime(2026, 2, 14, 3, 0, tzinfo=UTC), "scheduled__2026-02-14T03:00:00+00:00")
+# The refresh that follows the daily extraction.
+EXTRACTION_REFRESH = jobs.Run(dt.datetime(2026, 3, 14, 3, 0, tzinfo=UTC), "scheduled__2026-03-14T03:00:00+00:00")
 REFRESH_DONE = dt.datetime(2026, 2, 14, 3, 20, tzinfo=UTC)
 # Day of the same-day snapshot rerun.
 SNAPSHOT_RERUN_DAY = dt.date(2026, 2, 13)
@@ -76,9 +78,7 @@ def extraction_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Marks after loading all objects; raises once all have ended if one failed."""
     store = new_store(spark, data_dir)
     sources = {spec.sf_object: _feed(spark, data_dir, spec) for spec in OBJECTS}
-    results = jobs.extraction_run(store, sources, EXTRACTION)
-    if failed := [f"{r.sf_object}: {r.error}" for r in results if r.error]:
-        raise RuntimeError("loads failed: " + "; ".join(failed))
+    jobs.raise_failed(jobs.extraction_run(store, sources, EXTRACTION))
     return store.read(jobs.WATERMARKS)
 
 
@@ -225,6 +225,23 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(result.report, checks.REPORT_SCHEMA)
 
 
+def quarantined_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the refresh sets aside so that no error check fails."""
+    store = new_store(spark, data_dir)
+    jobs.refresh_warehouse(store, REFRESH, quarantine=True)
+    return quarantine.report(store)
+
+
+def daily_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The opportunity fact after loading all exports and refreshing every layer from them."""
+    store = new_store(spark, data_dir)
+    sources = {spec.sf_object: _feed(spark, data_dir, spec) for spec in OBJECTS}
+    jobs.raise_failed(jobs.extraction_run(store, sources, EXTRACTION))
+    result = jobs.refresh_warehouse(store, EXTRACTION_REFRESH, quarantine=True)
+    fact = store.read("fct_opportunities") if result.ran else None
+    return fact if fact is not None else models.Warehouse(*[store.read(s.raw_table) for s in OBJECTS]).fct_opportunities.limit(0)
+
+
 # ------------------------------------------------------------ current state
 
 # Load time up to which the first build of opportunity current state ran.
@@ -233,30 +250,50 @@ FIRST_BUILD_LOADS = dt.datetime(2026, 2, 7, 3, 0, tzinfo=UTC)
 MERGE_LOOKBACK = dt.timedelta(days=1)
 
 
-def two_run_current_opportunities(
-    spark: SparkSession,
-    data_dir: str,
+def two_run_current_state(
+    store: TableStore,
+    spec: ObjectSpec,
     *,
     lookback: dt.timedelta | None = None,
     first_build: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Opportunity current state after a first build on the early loads and
+    """Current state of an object after a first build on the early loads and
     an incremental merge over all loads, each written to the store.
 
     ``first_build`` post-processes the first build before it is written
     (for example to give it an older schema).
     """
+    raw, model = store.read(spec.raw_table), jobs.CURRENT_MODELS[spec]
+    t1 = model.build(model.staging.apply(models.raw_loaded_by(raw, FIRST_BUILD_LOADS)))
+    store.write(model.name, first_build(t1) if first_build else t1)
+    store.write(model.name, model.build(model.staging.apply(raw), store.read(model.name), lookback=lookback))
+    return store.read(model.name)
+
+
+def two_run_current_opportunities(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    return two_run_current_state(new_store(spark, data_dir), OPPORTUNITY, **options)
+
+
+def current_state_full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a rebuild from all raw rows repaired in the current state that two refreshes had left."""
     store = new_store(spark, data_dir)
-    raw = load(spark, data_dir, OPPORTUNITY.raw_table)
-    t1 = models.current_opportunities(models.stg_opportunities(models.raw_loaded_by(raw, FIRST_BUILD_LOADS)))
-    if first_build is not None:
-        t1 = first_build(t1)
-    store.write("current_opportunities", t1)
-    merged = models.current_opportunities(
-        models.stg_opportunities(raw), store.read("current_opportunities"), lookback=lookback
-    )
-    store.write("current_opportunities", merged)
-    return store.read("current_opportunities")
+    before = {spec: two_run_current_state(store, spec) for spec in OBJECTS}
+    jobs.rebuild_current_state(store)
+    repaired = []
+    for spec, old in before.items():
+        model = jobs.CURRENT_MODELS[spec]
+        stamps = lambda df, name: df.where(F.col(model.key).isNotNull()).select(
+            F.col(model.key).alias("record_id"), F.col("systemmodstamp").alias(f"{name}_stamp"), F.lit(True).alias(f"is_{name}")
+        )
+        both = stamps(old, "old").join(stamps(store.read(model.name), "new"), "record_id", "full")
+        action = (
+            F.when(F.col("is_new").isNull(), "removed")
+            .when(F.col("is_old").isNull(), "added")
+            .when(F.col("old_stamp").eqNullSafe(F.col("new_stamp")), "kept")
+            .otherwise("updated")
+        )
+        repaired.append(both.select(F.lit(spec.sf_object).alias("object_name"), "record_id", "old_stamp", "new_stamp", action.alias("action")))
+    return checks.union_all(repaired)
 
 
 def incremental_current_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:

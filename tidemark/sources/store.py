@@ -9,6 +9,11 @@ version of its own is read from an optional base folder of landed tables
 (``<base>/<table>.parquet``), so a store can start from existing data
 without copying it.
 
+Tables that are upserted by key are laid out in buckets of keys.  A small
+load writes only the buckets it touches, to a folder of its own
+(``u000002``); readers take each bucket from the newest folder that has it,
+back to the last complete version.  All other files stay as they were.
+
 Partitioned tables (the daily snapshot) are the exception: they live in
 one folder and are rewritten a partition at a time with dynamic partition
 overwrite.
@@ -17,15 +22,29 @@ overwrite.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark import session
 
-_VERSION = re.compile(r"^v(\d{6})$")
+#: ``v``: a complete version; ``u``: the buckets that one upsert rewrote.
+_VERSION = re.compile(r"^([vu])(\d{6})$")
 SUCCESS = "_SUCCESS"
 
+#: Partition column of tables in buckets; its values read like ``3of16``.
+BUCKET = "key_bucket"
+_BUCKET_FOLDER = re.compile(rf"^{BUCKET}=(\d+)of(\d+)$")
+LEAST_BUCKETS = 16
+ROWS_PER_BUCKET = 2_000_000
+
+
+def bucket_of(key: str, buckets: int) -> Column:
+    """The bucket a key belongs to; NULL keys share one."""
+    return F.concat(F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string"), F.lit(f"of{buckets}"))
+
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str, base_dir: str | None = None):
@@ -43,38 +62,49 @@ class TableStore:
     def _exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._Path(path)))
 
-    def _versions(self, name: str) -> list[tuple[int, bool]]:
-        folder = self._Path(self.table_dir(name))
+    def _folders(self, path: str) -> list[str]:
+        """Names of the folders in ``path``; none if it does not exist."""
+        folder = self._Path(path)
         if not self._fs.exists(folder):
             return []
-        found = []
-        for status in self._fs.listStatus(folder):
-            m = _VERSION.match(status.getPath().getName())
-            if m and status.isDirectory():
-                committed = self._exists(f"{status.getPath().toString()}/{SUCCESS}")
-                found.append((int(m.group(1)), committed))
-        return sorted(found)
-
-    def latest_path(self, name: str) -> str | None:
-        committed = [v for v, ok in self._versions(name) if ok]
-        if committed:
-            return f"{self.table_dir(name)}/v{committed[-1]:06d}"
-        if self.base_dir:
-            base = f"{self.base_dir}/{name}.parquet"
-            if self._exists(base):
-                return base
-        return None
+        return [s.getPath().getName() for s in self._fs.listStatus(folder) if s.isDirectory()]
+
+    def _versions(self, name: str) -> list[tuple[int, str, bool]]:
+        """Number, folder and whether it is committed, oldest first."""
+        found = [(m, folder) for folder in self._folders(self.table_dir(name)) if (m := _VERSION.match(folder))]
+        return sorted((int(m[2]), folder, self._exists(f"{self.table_dir(name)}/{folder}/{SUCCESS}")) for m, folder in found)
+
+    def _next(self, name: str, kind: str) -> str:
+        taken = [v for v, _, _ in self._versions(name)]
+        return f"{self.table_dir(name)}/{kind}{(max(taken) + 1 if taken else 1):06d}"
+
+    def latest_paths(self, name: str) -> list[str]:
+        """The folders that make up the table as it stands, none if there is no such table.
+
+        A table in buckets has one folder for each, any other table a single one.
+        """
+        buckets: dict[str, str] = {}
+        for _, folder, committed in reversed(self._versions(name)):
+            if not committed:
+                continue
+            path = f"{self.table_dir(name)}/{folder}"
+            for part in filter(_BUCKET_FOLDER.match, self._folders(path)):
+                buckets.setdefault(part, f"{path}/{part}")
+            if folder.startswith("v"):
+                return list(buckets.values()) or [path]
+        base = f"{self.base_dir}/{name}.parquet"
+        return [base] if self.base_dir and self._exists(base) else []
 
     # -- reading and writing --------------------------------------------
     def has(self, name: str) -> bool:
-        return self.latest_path(name) is not None
+        return bool(self.latest_paths(name))
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
         """The newest committed version, or ``schema``'s empty table, or None."""
-        path = self.latest_path(name)
-        if path is None:
+        paths = self.latest_paths(name)
+        if not paths:
             return self.spark.createDataFrame([], schema) if schema is not None else None
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(*paths)
 
     def write(self, name: str, df: DataFrame) -> str:
         """Write ``df`` as the next version of ``name`` and return its folder.
@@ -82,16 +112,39 @@ class TableStore:
         Version numbers are never reused, so a write that died half way is
         simply skipped by readers and left for inspection.
         """
-        taken = [v for v, _ in self._versions(name)]
-        path = f"{self.table_dir(name)}/v{(max(taken) + 1 if taken else 1):06d}"
+        path = self._next(name, "v")
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    # -- tables in buckets -----------------------------------------------
+    def upsert(self, name: str, key: str, batch: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> str:
+        """Apply ``merge`` to the buckets that hold keys of ``batch`` and write those alone.
+
+        ``merge`` gets the stored rows of these buckets and returns what they
+        hold afterwards; ``batch`` must be materialised.  A table without
+        buckets is laid out in them first, which writes it whole, as does a
+        batch that touches them all.
+        """
+        stored = {path.rsplit("/", 1)[-1]: path for path in self.latest_paths(name)}
+        layout = [m for part in stored if (m := _BUCKET_FOLDER.match(part))]
+        current = self.read(name, batch.schema).select(*batch.columns)
+        buckets = int(layout[0][2]) if layout else max(LEAST_BUCKETS, current.count() // ROWS_PER_BUCKET)
+        touched = {f"{BUCKET}={r[0]}" for r in batch.select(bucket_of(key, buckets)).distinct().collect()}
+        partial = bool(layout) and not set(stored) <= touched
+        if partial:
+            paths = [path for part, path in stored.items() if part in touched]
+            current = self.spark.read.schema(batch.schema).parquet(*paths) if paths else current.limit(0)
+        path = self._next(name, "u" if partial else "v")
+        merged = merge(current).withColumn(BUCKET, bucket_of(key, buckets))
+        # One task and file for each bucket.
+        merged.repartition(len(touched) if partial else buckets, BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
+        return path
+
     # -- partitioned tables ----------------------------------------------
     def partitioned_dir(self, name: str) -> str | None:
         """The table's committed folder; one left behind by a crash does not count."""
-        committed = [v for v, ok in self._versions(name) if ok]
-        return f"{self.table_dir(name)}/v{committed[0]:06d}" if committed else None
+        committed = [folder for _, folder, ok in self._versions(name) if ok]
+        return f"{self.table_dir(name)}/{committed[0]}" if committed else None
 
     def has_partitioned(self, name: str) -> bool:
         return self.partitioned_dir(name) is not None
@@ -106,7 +159,7 @@ class TableStore:
         """Replace exactly the partitions present in ``df``; others stay."""
         path = self.partitioned_dir(name)
         if path is None:
-            path = f"{self.table_dir(name)}/v{len(self._versions(name)) + 1:06d}"
+            path = self._next(name, "v")
             df.write.mode("errorifexists").partitionBy(partition_by).parquet(path)
             return path
         (

@@ -28,4 +28,4 @@ class TableSet:
 def export_glob(base_dir: str, name: str) -> str:
     """Every Parquet export of ``name`` in ``base_dir``: the table itself and
     later drops named ``<name>-<suffix>.parquet``, as a file stream sees them."""
-    return f"{base_dir.rstrip('/')}/{name}*.parquet"
+    return f"{base_dir.rstrip('/')}/{name}{{,-*}}.parquet"

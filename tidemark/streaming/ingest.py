@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from tidemark import session
 from tidemark.operators import watermarks as wm
 from tidemark.operators.current_state import latest_per_key
-from tidemark.operators.upsert import replace_by_key
 from tidemark.plans import jobs
 from tidemark.sources import exports
 from tidemark.sources.contracts import EXTRACTED_AT, RUN_ID, ObjectSpec
@@ -62,7 +61,7 @@ def apply_micro_batch(
         rows.select(spec.key).distinct(), on=spec.key, how="left_semi"
     )
     winners = latest_per_key(rows.unionByName(earlier), [spec.key], _newest_first(spec), "_rank").drop("_rank")
-    store.write(spec.raw_table, replace_by_key(target, winners, [spec.key], batch_key_count=stats["keys"]))
+    jobs.write_raw(store, spec, winners.checkpoint(eager=True), stats["keys"])
     written = store.read(spec.raw_table).where(F.col(RUN_ID).startswith(stream))
     newest = wm.instant(written.agg(F.unix_micros(F.max(exports.stamp_instant(spec)))).first()[0])
     if newest is not None:
