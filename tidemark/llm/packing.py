@@ -24,6 +24,8 @@ from tidemark.llm import encoding, shared
 from tidemark.llm.text import chunks
 
 SEQUENCE_TOKENS = 1024
+#: Text encoded at once; more would cost each worker hundreds of megabytes.
+PIECE_BYTES = 4 << 20
 
 ENCODED_SCHEMA = "doc_id long, part long, place long, tokens long, ids binary"
 PIECE_SCHEMA = (
@@ -39,7 +41,7 @@ def encoded_documents(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, place = TaskContext.get().partitionId(), 0
-        for batch in chunks(batches, "text", encoding.CHUNK_BYTES):
+        for batch in chunks(batches, "text", PIECE_BYTES):
             ids, offsets = encoding.encode_texts(batch.column("text"), tokenizer_file)
             small = ids.astype("<u2" if encoding.vocabulary_size(tokenizer_file) <= 1 << 16 else "<u4")
             ends = pa.py_buffer((offsets * small.itemsize).astype(np.int32))
