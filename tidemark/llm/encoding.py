@@ -97,9 +97,9 @@ class PieceEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(tokenizer_file: str) -> PieceEncoder:
+def encoder(tokenizer_file: str, remembered: int = REMEMBERED_PIECES) -> PieceEncoder:
     """One encoder per Python worker, so later tasks profit from earlier ones."""
-    return PieceEncoder(tokenizer_file)
+    return PieceEncoder(tokenizer_file, remembered)
 
 
 def vocabulary_size(tokenizer_file: str) -> int:
@@ -118,7 +118,9 @@ def _cut_at_blanks(column: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]
     return codes, offsets - offsets[0], [" " + w for w in words] + [words[c] for c in head_codes]
 
 
-def encode_texts(column: pa.Array, tokenizer_file: str, end_id: int = END_ID) -> Encoded:
+def encode_texts(
+    column: pa.Array, tokenizer_file: str, end_id: int = END_ID, remembered: int = REMEMBERED_PIECES
+) -> Encoded:
     """Ids of every text, each followed by ``end_id``; NULL counts as empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -140,7 +142,7 @@ def encode_texts(column: pa.Array, tokenizer_file: str, end_id: int = END_ID) ->
     used = np.unique(codes)
     place = np.zeros(len(pieces), np.int64)
     place[used] = np.arange(len(used))
-    encoded = encoder(tokenizer_file).encode([pieces[i] for i in used])
+    encoded = encoder(tokenizer_file, remembered).encode([pieces[i] for i in used])
     sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
     begins = np.concatenate([[0], np.cumsum(sizes)])[:-1]
     flat = np.frombuffer(b"".join(encoded), np.uint32)

@@ -24,8 +24,9 @@ from tidemark.llm import encoding, shared
 from tidemark.llm.text import chunks
 
 SEQUENCE_TOKENS = 1024
-#: Text encoded at once; more would cost each worker hundreds of megabytes.
-PIECE_BYTES = 4 << 20
+#: Text encoded at once, and pieces of text whose ids a worker keeps; more would cost it hundreds of megabytes.
+PIECE_BYTES = 2 << 20
+REMEMBERED_PIECES = 250_000
 
 ENCODED_SCHEMA = "doc_id long, part long, place long, tokens long, ids binary"
 PIECE_SCHEMA = (
@@ -39,11 +40,13 @@ def encoded_documents(
 ) -> DataFrame:
     """Ids of each document with its place among those of its partition, on shared storage."""
 
+    narrow = encoding.vocabulary_size(tokenizer_file) <= 1 << 16
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, place = TaskContext.get().partitionId(), 0
         for batch in chunks(batches, "text", PIECE_BYTES):
-            ids, offsets = encoding.encode_texts(batch.column("text"), tokenizer_file)
-            small = ids.astype("<u2" if encoding.vocabulary_size(tokenizer_file) <= 1 << 16 else "<u4")
+            ids, offsets = encoding.encode_texts(batch.column("text"), tokenizer_file, remembered=REMEMBERED_PIECES)
+            small = ids.astype("<u2" if narrow else "<u4")
             ends = pa.py_buffer((offsets * small.itemsize).astype(np.int32))
             packed = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, ends, pa.py_buffer(small)])
             yield pa.RecordBatch.from_arrays(
