@@ -7,6 +7,8 @@ are not filled: a day is compared with the latest one before it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -39,6 +41,40 @@ def version_history(staged: DataFrame) -> DataFrame:
     )
 
 
+def states_on_missing_days(history: DataFrame, staged: DataFrame, last_day: dt.date) -> DataFrame:
+    """Snapshot rows for every day up to ``last_day`` that the history lacks.
+
+    A daily snapshot shows what was known at 02:00 UTC.  Known are the live
+    versions in ``staged``, each from its change stamp on, and the stored
+    snapshots, each from 02:00 of its day on; the latest one counts.  Each
+    state is repeated for the missing days until the next one begins.
+    """
+    values = ("stage_name", "amount", "probability", "close_date")
+    versions = staged.where(~F.coalesce("is_deleted", F.lit(False))).select(
+        "opportunity_id", F.col("systemmodstamp").alias("known_at"), F.col("systemmodstamp").alias("source_last_modified_at"), *values
+    )
+    taken_at = F.col("snapshot_date").cast("timestamp") + F.expr("interval 2 hours")
+    snapshots = history.select("opportunity_id", taken_at.alias("known_at"), "source_last_modified_at", *values)
+    # The first day whose snapshot shows a state; only the latest state of such a day is ever seen.
+    first_day = F.to_date(F.col("known_at") + F.expr("interval 22 hours") - F.expr("interval 1 microsecond"))
+    states = (
+        versions.union(snapshots)
+        .where(F.col("opportunity_id").isNotNull() & F.col("known_at").isNotNull())
+        .groupBy("opportunity_id", first_day.alias("first_day"))
+        .agg(F.max(F.struct("known_at", "source_last_modified_at", *values)).alias("state"))
+    )
+    stored = history.agg(F.collect_set("snapshot_date").alias("days"), F.min("snapshot_date").alias("first"))
+    calendar = F.when(F.col("first") <= F.lit(last_day), F.sequence("first", F.lit(last_day)))
+    missing = stored.select(F.array_except(calendar, "days")).scalar()
+    following = F.lead("first_day").over(Window.partitionBy("opportunity_id").orderBy("first_day"))
+    shown = F.filter("missing", lambda day: (day >= F.col("first_day")) & (F.col("next_day").isNull() | (day < F.col("next_day"))))
+    return (
+        states.withColumns({"next_day": following, "missing": missing})
+        .select("opportunity_id", F.explode(shown).alias("snapshot_date"), "state")
+        .select("opportunity_id", "snapshot_date", *[f"state.{c}" for c in (*values, "source_last_modified_at")])
+    )
+
+
 def stage_velocity(history: DataFrame) -> DataFrame:
     """How long opportunities stay in each stage: the median of all stays whose begin and end were seen.
 

@@ -80,8 +80,31 @@ def extract_batch(
     return batch, skipped
 
 
-def write_raw(store: TableStore, spec: ObjectSpec, batch: DataFrame, batch_keys: int) -> str:
-    """Replace the batch's keys in the raw table, rewriting only the buckets that hold them."""
+def erased_table(spec: ObjectSpec) -> str:
+    """Name of the table that keeps which records of an object were erased, and as of when."""
+    return f"erased_{spec.raw_table.removeprefix('raw_')}"
+
+
+def without_erased(store: TableStore, spec: ObjectSpec, rows: DataFrame) -> DataFrame:
+    """Raw rows but for versions of erased records from before their erasure; later versions are a restored record."""
+    erased = store.read(erased_table(spec))
+    if erased is None:
+        return rows
+    erased = erased.select(F.col("record_id").alias("_erased"), F.col("deleted_at").alias("_until"))
+    stamp = exports.stamp_instant(spec)
+    gone = (F.col(spec.key) == F.col("_erased")) & (stamp.isNull() | F.coalesce(stamp <= F.col("_until"), F.lit(False)))
+    return rows.join(erased, gone, "left_anti")
+
+
+def write_raw(store: TableStore, spec: ObjectSpec, batch: DataFrame, batch_keys: int) -> str | None:
+    """Replace the batch's keys in the raw table, rewriting only the buckets that hold them.
+
+    Versions of erased records don't land again; None if nothing else is in the batch.
+    """
+    if store.has(erased_table(spec)):
+        batch = without_erased(store, spec, batch).checkpoint(eager=True)
+        if batch.isEmpty():
+            return None
 
     def merge(target: DataFrame) -> DataFrame:
         return replace_by_key(target, batch, [spec.key], batch_key_count=batch_keys)

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from tidemark import session
 from tidemark.operators import watermarks as wm
-from tidemark.plans import checks, jobs, models, quarantine
+from tidemark.plans import checks, jobs, models, quarantine, repairs
 from tidemark.sources import exports
 from tidemark.sources.contracts import ACCOUNT, CONTACT, FEED_TABLES, OBJECTS, OPPORTUNITY, ObjectSpec
 from tidemark.sources.store import TableStore
@@ -352,3 +352,64 @@ def stream_current_opportunities(spark: SparkSession, data_dir: str) -> DataFram
     raw = export_glob(data_dir, OPPORTUNITY.raw_table)
     stream_current_state(spark, store, raw, f"{store.root}/_stream_current")
     return store.read(STREAMED_CURRENT)
+
+
+# ------------------------------------------------------------ repairs and the day after
+
+# The extraction of the following day.
+NEXT_EXTRACTION = jobs.Run(dt.datetime(2026, 3, 15, 2, 0, tzinfo=UTC), "scheduled__2026-03-14T02:00:00+00:00")
+# A repair by hand between the two.
+REPAIR = jobs.Run(dt.datetime(2026, 3, 14, 9, 0, tzinfo=UTC), "manual__2026-03-14T09:00:00+00:00")
+# The last day that had ended before the extraction.
+LAST_SNAPSHOT_DAY = dt.date(2026, 3, 13)
+
+
+def late_change_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late changes that the next load picks up, with what current state shows of them after its merge."""
+    store = new_store(spark, data_dir)
+    model = jobs.CURRENT_MODELS[OPPORTUNITY]
+    staged = lambda: model.staging.apply(store.read(OPPORTUNITY.raw_table))
+    mark = jobs.ingest_object(store, _feed(spark, data_dir, OPPORTUNITY), OPPORTUNITY, EXTRACTION).watermark
+    store.write(model.name, model.build(staged()))
+    cutoff = wm.instant(store.read(model.name).agg(F.unix_micros(F.max("systemmodstamp"))).first()[0])
+    following = load(spark, data_dir, "opportunity_feed_next")
+    late = repairs.late_changes(following, store.read(OPPORTUNITY.raw_table), OPPORTUNITY, mark, cutoff)
+    jobs.ingest_object(store, following, OPPORTUNITY, NEXT_EXTRACTION)
+    store.write(model.name, model.build(staged(), store.read(model.name)))
+    state = store.read(model.name).select(F.col(model.key).alias("Id"), F.col("systemmodstamp").alias("state_stamp"))
+    return late.join(state, "Id", "left")
+
+
+def missed_change_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a comparison with the whole exports landed after the daily extraction."""
+    store = new_store(spark, data_dir)
+    sources = {spec.sf_object: _feed(spark, data_dir, spec) for spec in OBJECTS}
+    jobs.raise_failed(jobs.extraction_run(store, sources, EXTRACTION))
+    return checks.union_all([repairs.land_missed_changes(store, sources[spec.sf_object], spec, REPAIR) for spec in OBJECTS])
+
+
+def contact_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts erased from all layers after the daily load."""
+    store = new_store(spark, data_dir)
+    jobs.ingest_object(store, _feed(spark, data_dir, CONTACT), CONTACT, EXTRACTION)
+    store.write(models.CURRENT_CONTACTS.name, models.current_contacts(models.stg_contacts(store.read(CONTACT.raw_table))))
+    return repairs.erase_deleted_contacts(store)
+
+
+def snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots added for the days on which no refresh ran, from landed and exported versions."""
+    store = new_store(spark, data_dir)
+    jobs.seed_history(store, load(spark, data_dir, "opportunity_snapshots"))
+    export, _ = jobs.extract_batch(_feed(spark, data_dir, OPPORTUNITY), OPPORTUNITY, None, EXTRACTION)
+    versions = store.read(OPPORTUNITY.raw_table).select(*export.columns).union(export)
+    return repairs.fill_missing_snapshots(store, models.stg_opportunities(versions), LAST_SNAPSHOT_DAY)
+
+
+def fact_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the opportunity fact that the next day's load added or changed."""
+    store = new_store(spark, data_dir)
+    for spec in (ACCOUNT, OPPORTUNITY):
+        jobs.ingest_object(store, _feed(spark, data_dir, spec), spec, EXTRACTION)
+    repairs.build_fact(store)
+    jobs.ingest_object(store, load(spark, data_dir, "opportunity_feed_next"), OPPORTUNITY, NEXT_EXTRACTION)
+    return repairs.update_fact(store, NEXT_EXTRACTION)

@@ -117,6 +117,20 @@ class TableStore:
         return path
 
     # -- tables in buckets -----------------------------------------------
+    def write_in_buckets(self, name: str, key: str, df: DataFrame) -> str:
+        """Write ``df`` whole as the next version, laid out in buckets, so that later upserts touch few files.
+
+        ``df`` is read twice, first for its size; pass it materialised.
+        """
+        rows = df.count()
+        if not rows:  # without a row there would be no bucket, and so no schema
+            return self.write(name, df)
+        buckets = max(LEAST_BUCKETS, rows // ROWS_PER_BUCKET)
+        path = self._next(name, "v")
+        laid_out = df.withColumn(BUCKET, bucket_of(key, buckets)).repartition(buckets, BUCKET)
+        laid_out.write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
+        return path
+
     def upsert(self, name: str, key: str, batch: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> str:
         """Apply ``merge`` to the buckets that hold keys of ``batch`` and write those alone.
 
