@@ -36,8 +36,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The remaining documents as pieces of full training sequences, with their token ids."""
-    return packing.pack_documents(docs, queries.tokenizer_file())
+    """The remaining documents as pieces of full training sequences, with their token ids.
+
+    Python workers still hold what earlier stages loaded, so this one saves memory.
+    """
+    return packing.pack_documents(docs, queries.tokenizer_file(), text_bytes=2 << 20, remembered=250_000)
 
 
 STAGES = [

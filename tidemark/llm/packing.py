@@ -24,9 +24,6 @@ from tidemark.llm import encoding, shared
 from tidemark.llm.text import chunks
 
 SEQUENCE_TOKENS = 1024
-#: Text encoded at once, and pieces of text whose ids a worker keeps; more would cost it hundreds of megabytes.
-PIECE_BYTES = 2 << 20
-REMEMBERED_PIECES = 250_000
 
 ENCODED_SCHEMA = "doc_id long, part long, place long, tokens long, ids binary"
 PIECE_SCHEMA = (
@@ -36,7 +33,12 @@ PIECE_SCHEMA = (
 
 
 def encoded_documents(
-    documents: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text_column: str = "text"
+    documents: DataFrame,
+    tokenizer_file: str,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    text_bytes: int = encoding.CHUNK_BYTES,
+    remembered: int = encoding.REMEMBERED_PIECES,
 ) -> DataFrame:
     """Ids of each document with its place among those of its partition, on shared storage."""
 
@@ -44,8 +46,8 @@ def encoded_documents(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, place = TaskContext.get().partitionId(), 0
-        for batch in chunks(batches, "text", PIECE_BYTES):
-            ids, offsets = encoding.encode_texts(batch.column("text"), tokenizer_file, remembered=REMEMBERED_PIECES)
+        for batch in chunks(batches, "text", text_bytes):
+            ids, offsets = encoding.encode_texts(batch.column("text"), tokenizer_file, remembered=remembered)
             small = ids.astype("<u2" if narrow else "<u4")
             ends = pa.py_buffer((offsets * small.itemsize).astype(np.int32))
             packed = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, ends, pa.py_buffer(small)])
@@ -81,6 +83,8 @@ def pack_documents(
     id_column: str = "doc_id",
     text_column: str = "text",
     with_ids: bool = True,
+    text_bytes: int = encoding.CHUNK_BYTES,
+    remembered: int = encoding.REMEMBERED_PIECES,
 ) -> DataFrame:
     """Boundary records of all sequences: which piece of which document lies where.
 
@@ -90,8 +94,12 @@ def pack_documents(
     length after padding: ``size``, or a power of two where the last sequence
     happens to fill one exactly.  A NULL text counts as empty and gives one
     end id; an empty table gives no pieces.
+
+    A worker encodes ``text_bytes`` of text at once and remembers the ids of
+    about ``remembered`` pieces of text.  Lower values save it up to some
+    hundred megabytes and cost time; the result is the same.
     """
-    encoded = encoded_documents(documents, tokenizer_file, id_column, text_column)
+    encoded = encoded_documents(documents, tokenizer_file, id_column, text_column, text_bytes, remembered)
     begins, total = [], 0
     for row in encoded.groupBy("part").agg(F.sum("tokens").alias("tokens")).orderBy("part").collect():
         begins.append((row.part, total))
