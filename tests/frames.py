@@ -70,25 +70,3 @@ def assert_same_rows(spark_df, con, sql: str, places: int = 9) -> None:
         f"{sum(missing.values())} rows only in reference, e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} rows only in Spark, e.g. {list(extra)[:3]}"
     )
-
-
-def assert_same_rows_except_keys(spark_df, con, sql: str, key: str, skip_keys: set, places: int = 9) -> None:
-    """As ``assert_same_rows``, but rows whose ``key`` is in ``skip_keys`` are
-    only required to exist on both sides, with the same count; their values
-    may differ (the keys where several rows are equally current)."""
-    cols, expected = rows_of_duck(con, sql, places)
-    assert list(spark_df.columns) == list(cols), (spark_df.columns, cols)
-    actual = rows_of_spark(spark_df, places)
-    i = list(cols).index(key)
-
-    def split(rows):
-        keep, tied = Counter(), Counter()
-        for row, n in rows.items():
-            (tied if row[i] in skip_keys else keep)[row[i] if row[i] in skip_keys else row] += n
-        return keep, tied
-
-    exp_keep, exp_tied = split(expected)
-    act_keep, act_tied = split(actual)
-    assert exp_tied == act_tied, (exp_tied, act_tied)
-    missing, extra = exp_keep - act_keep, act_keep - exp_keep
-    assert not missing and not extra, (list(missing)[:3], list(extra)[:3])

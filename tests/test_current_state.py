@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tidemark.operators.current_state import (
     incremental_merge,
     latest_per_key,
@@ -11,6 +13,7 @@ from tidemark.operators.current_state import (
     sync_columns,
 )
 from tidemark.operators.upsert import replace_by_key
+from tidemark.plans import models
 
 SCHEMA = "k string, v string, is_deleted boolean, systemmodstamp timestamp, extracted_at timestamp"
 
@@ -87,6 +90,13 @@ def test_incremental_cutoff_and_kept_keys(spark):
     assert ("A", "a0") not in rows(merge(staged, target, propagate_deletes=True), "k", "v")
 
 
+def test_two_builds_keep_the_same_of_tied_rows(spark, odd):
+    raw = spark.read.parquet(f"{odd}/raw_opportunities.parquet").withColumn("extracted_at", F.lit(ts(2)))
+    raw = raw.withColumn("SystemModstamp", F.lit("2026-02-13T02:00:00Z"))  # all versions of a key tie
+    builds = [models.current_opportunities(models.stg_opportunities(df)) for df in (raw, raw.repartition(5).orderBy(F.rand(3)))]
+    assert builds[0].exceptAll(builds[1]).isEmpty() and builds[0].count() == builds[1].count() < raw.count()
+
+
 def test_sync_columns(spark):
     target = spark.createDataFrame([("A", 1, "x")], "k string, n int, dropped string")
     delta = spark.createDataFrame([("B", 2, "new")], "k string, n long, added string")

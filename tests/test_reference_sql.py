@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.frames import assert_same_rows, assert_same_rows_except_keys, duck_connection
+from tests.frames import assert_same_rows, duck_connection
 from tidemark.plans import reference, reports, runs
 
 NAMES = reference.available()
@@ -30,50 +30,6 @@ def test_matches_reference_sf001(spark, sf001, duck_sf001, name):
     assert_same_rows(df, duck_sf001, reference.reference_sql(name))
 
 
-# Queries that return whole current-state rows, with their key and the
-# staging model it ranks.  Where several rows tie on both stamp and load
-# time any one of them is current, so those keys are compared by presence.
-FULL_ROW = {
-    "current_contacts": ("contact_id", "stg_contacts"),
-    "current_opportunities": ("opportunity_id", "stg_opportunities"),
-    "current_state_propagate_deletes": ("opportunity_id", "stg_opportunities"),
-    "current_state_with_lookback": ("opportunity_id", "stg_opportunities"),
-    "incremental_current_opportunities": ("opportunity_id", "stg_opportunities"),
-    "fct_opportunities": ("opportunity_id", "stg_opportunities"),
-    "current_accounts": ("account_id", "stg_accounts"),
-    "dim_accounts": ("account_id", "stg_accounts"),
-}
-
-
-def tied_keys(con, key: str, staged: str) -> set:
-    """Keys with two different rows that are both newest by stamp and load time."""
-    sql = reference.compose(
-        f"""
-        SELECT {key} FROM (
-          SELECT DISTINCT * EXCLUDE (rk, is_deleted, dag_run_id) FROM (
-            SELECT *, rank() OVER (PARTITION BY {key}
-                                   ORDER BY systemmodstamp DESC NULLS LAST, extracted_at DESC NULLS FIRST) AS rk
-            FROM {staged}
-          ) WHERE rk = 1
-        ) GROUP BY {key} HAVING count(*) > 1
-        UNION
-        SELECT {key} FROM (
-          SELECT DISTINCT * EXCLUDE (rk, is_deleted, dag_run_id) FROM (
-            SELECT *, rank() OVER (PARTITION BY {key}
-                                   ORDER BY systemmodstamp DESC NULLS LAST, extracted_at DESC NULLS FIRST) AS rk
-            FROM {staged} WHERE NOT coalesce(is_deleted, false)
-          ) WHERE rk = 1
-        ) GROUP BY {key} HAVING count(*) > 1
-        """
-    )
-    return {r[0] for r in con.sql(sql).fetchall()}
-
-
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_odd(spark, odd, duck_odd, name):
-    df = query(name)(spark, odd)
-    if name in FULL_ROW:
-        key, staged = FULL_ROW[name]
-        assert_same_rows_except_keys(df, duck_odd, reference.reference_sql(name), key, tied_keys(duck_odd, key, staged))
-    else:
-        assert_same_rows(df, duck_odd, reference.reference_sql(name))
+    assert_same_rows(query(name)(spark, odd), duck_odd, reference.reference_sql(name))

@@ -155,11 +155,17 @@ class CurrentModel:
 
     @property
     def order(self) -> list[Column]:
-        """Newest stamp, then newest load.  Rows tied on both are equally
-        current and any one may win; ordering by nothing else keeps the
-        window's inputs to the columns a consumer reads, so Parquet scans
-        stay pruned."""
-        return recency_order("systemmodstamp", "extracted_at")
+        """Newest stamp, then newest load, then the other columns in their order.
+
+        Rows tied on stamp and load are equally current.  The further columns
+        decide between them, so that any two builds keep the same row.
+        """
+        decided = (self.key, *self.recency)
+        return recency_order(*self.recency, [c for c in self.columns if c not in decided])
+
+    @property
+    def recency(self) -> tuple[str, str]:
+        return "systemmodstamp", "extracted_at"
 
     def build(
         self,
@@ -168,11 +174,20 @@ class CurrentModel:
         *,
         lookback: dt.timedelta | None = None,
         propagate_deletes: bool = False,
+        any_tied: bool = False,
     ) -> DataFrame:
+        """Build or update the table from staged rows, see ``incremental_merge``.
+
+        ``any_tied`` lets any of several equally current rows win.  Ranking then
+        needs the two times alone, so a report scans just the columns it reads.
+        """
+        order = recency_order(*self.recency) if any_tied else self.order
+        if propagate_deletes:  # of otherwise equal rows, the deleted one counts
+            order = [*order, F.col("is_deleted").desc_nulls_last()]
         return incremental_merge(
             staged,
             [self.key],
-            self.order,
+            order,
             self.columns,
             target=target,
             lookback=lookback,
@@ -257,7 +272,8 @@ class Warehouse:
     """The first-build models over one set of raw tables, built lazily.
 
     Each attribute is a DataFrame plan; nothing runs until an action, and
-    Catalyst prunes whatever columns a consumer does not read.
+    Catalyst prunes whatever columns a consumer does not read.  With
+    ``any_tied`` that holds for ranked models too, see ``CurrentModel.build``.
     """
 
     def __init__(
@@ -266,11 +282,13 @@ class Warehouse:
         raw_contacts: DataFrame | None,
         raw_opportunities: DataFrame,
         history_snapshot: DataFrame | None = None,
+        any_tied: bool = False,
     ):
         self.raw_accounts = raw_accounts
         self.raw_contacts = raw_contacts
         self.raw_opportunities = raw_opportunities
         self.history_snapshot = history_snapshot
+        self.any_tied = any_tied
 
     def __getitem__(self, name: str) -> DataFrame:
         value = getattr(self, name, None)
@@ -302,15 +320,15 @@ class Warehouse:
 
     @property
     def current_accounts(self) -> DataFrame:
-        return current_accounts(self.stg_accounts)
+        return current_accounts(self.stg_accounts, any_tied=self.any_tied)
 
     @property
     def current_contacts(self) -> DataFrame:
-        return current_contacts(self.stg_contacts)
+        return current_contacts(self.stg_contacts, any_tied=self.any_tied)
 
     @property
     def current_opportunities(self) -> DataFrame:
-        return current_opportunities(self.stg_opportunities)
+        return current_opportunities(self.stg_opportunities, any_tied=self.any_tied)
 
     @property
     def dim_accounts(self) -> DataFrame:
@@ -333,9 +351,9 @@ class MaterializedWarehouse:
         self.stg_accounts = base.stg_accounts
         self.stg_contacts = base.stg_contacts
         self.stg_opportunities = base.stg_opportunities
-        self.current_accounts = current_accounts(self.stg_accounts).checkpoint(eager=True)
-        self.current_contacts = current_contacts(self.stg_contacts).checkpoint(eager=True)
-        self.current_opportunities = current_opportunities(self.stg_opportunities).checkpoint(eager=True)
+        self.current_accounts = base.current_accounts.checkpoint(eager=True)
+        self.current_contacts = base.current_contacts.checkpoint(eager=True)
+        self.current_opportunities = base.current_opportunities.checkpoint(eager=True)
         self.dim_accounts = dim_accounts(self.current_accounts)
         self.fct_opportunities = fct_opportunities(self.current_opportunities, self.dim_accounts).checkpoint(
             eager=True

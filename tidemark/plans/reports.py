@@ -39,13 +39,15 @@ LIST_CLOSE_FROM = dt.date(2026, 2, 14)
 LIST_CLOSE_TO = dt.date(2026, 5, 14)
 
 
-def warehouse(spark: SparkSession, data_dir: str) -> models.Warehouse:
+def warehouse(spark: SparkSession, data_dir: str, any_tied: bool = True) -> models.Warehouse:
+    """The models over a folder of landed tables.  Reports of few columns let any tied row win and scan less."""
     session.prepare(spark)
     return models.Warehouse(
         load(spark, data_dir, "raw_accounts"),
         load(spark, data_dir, "raw_contacts"),
         load(spark, data_dir, "raw_opportunities"),
         load(spark, data_dir, "opportunity_snapshots"),
+        any_tied,
     )
 
 
@@ -70,15 +72,15 @@ def staged_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse(spark, data_dir).current_accounts
+    return warehouse(spark, data_dir, any_tied=False).current_accounts
 
 
 def current_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse(spark, data_dir).current_contacts
+    return warehouse(spark, data_dir, any_tied=False).current_contacts
 
 
 def current_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse(spark, data_dir).current_opportunities
+    return warehouse(spark, data_dir, any_tied=False).current_opportunities
 
 
 def current_state_propagate_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,11 +89,11 @@ def current_state_propagate_deletes(spark: SparkSession, data_dir: str) -> DataF
 
 
 def dim_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse(spark, data_dir).dim_accounts
+    return warehouse(spark, data_dir, any_tied=False).dim_accounts
 
 
 def fct_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse(spark, data_dir).fct_opportunities
+    return warehouse(spark, data_dir, any_tied=False).fct_opportunities
 
 
 # ------------------------------------------------------------ pipeline

@@ -9,6 +9,7 @@ FROM (
              amount NULLS FIRST, probability NULLS FIRST, close_date NULLS FIRST,
              opportunity_type NULLS FIRST, forecast_category_name NULLS FIRST,
              is_closed NULLS FIRST, is_won NULLS FIRST, lead_source NULLS FIRST,
-             next_step NULLS FIRST, owner_id NULLS FIRST, currency_iso_code NULLS FIRST) AS rn
+             next_step NULLS FIRST, owner_id NULLS FIRST, currency_iso_code NULLS FIRST,
+             is_deleted DESC NULLS LAST) AS rn
   FROM stg_opportunities
 ) WHERE rn = 1 AND NOT coalesce(is_deleted, false)

@@ -16,16 +16,23 @@ WITH marks AS (
     SELECT date_trunc('second', max(source_last_modified_at) - INTERVAL 10 MINUTE) FROM first_load)
 ), landed AS (
   SELECT 0 AS load, opportunity_id, account_id, opportunity_name, stage_name, amount, probability, close_date, opportunity_type,
-         is_closed, is_won, currency_iso_code, systemmodstamp AS source_last_modified_at, coalesce(is_deleted, false) AS is_deleted
+         is_closed, is_won, currency_iso_code, systemmodstamp AS source_last_modified_at, coalesce(is_deleted, false) AS is_deleted,
+         extracted_at
   FROM stg_opportunities s WHERE NOT EXISTS (SELECT 1 FROM first_load f WHERE f.opportunity_id = s.opportunity_id)
-  UNION ALL SELECT * FROM first_load
+  UNION ALL SELECT *, NULL FROM first_load
 ), before AS (
   SELECT * FROM landed WHERE NOT is_deleted
-  QUALIFY row_number() OVER (PARTITION BY opportunity_id ORDER BY source_last_modified_at DESC NULLS LAST) = 1
+  QUALIFY row_number() OVER (PARTITION BY opportunity_id ORDER BY source_last_modified_at DESC NULLS LAST,
+      extracted_at DESC NULLS FIRST, account_id NULLS FIRST, opportunity_name NULLS FIRST, stage_name NULLS FIRST,
+      amount NULLS FIRST, probability NULLS FIRST, close_date NULLS FIRST, opportunity_type NULLS FIRST,
+      is_closed NULLS FIRST, is_won NULLS FIRST, currency_iso_code NULLS FIRST) = 1
 ), winners AS (
   SELECT * FROM next_load
   WHERE NOT is_deleted AND source_last_modified_at >= (SELECT max(source_last_modified_at) FROM before)
-  QUALIFY row_number() OVER (PARTITION BY opportunity_id ORDER BY source_last_modified_at DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY opportunity_id ORDER BY source_last_modified_at DESC,
+      account_id NULLS FIRST, opportunity_name NULLS FIRST, stage_name NULLS FIRST,
+      amount NULLS FIRST, probability NULLS FIRST, close_date NULLS FIRST, opportunity_type NULLS FIRST,
+      is_closed NULLS FIRST, is_won NULLS FIRST, currency_iso_code NULLS FIRST) = 1
 ), account_batch AS (
   SELECT Id, Name, try_cast(nullif(SystemModstamp, '') AS TIMESTAMPTZ) AS t, IsDeleted AS deleted FROM account_feed
   WHERE try_cast(nullif(SystemModstamp, '') AS TIMESTAMPTZ) > (SELECT b FROM marks WHERE sf_object = 'Account')
