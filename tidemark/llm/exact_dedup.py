@@ -42,7 +42,8 @@ def exact_duplicates(
     would lose all its rows.
 
     A NULL text equals the empty one.  Of rows that repeat both id and text,
-    one stays.  Input columns may have any name.
+    one stays.  Input columns may have any name.  Very long texts are hashed
+    and compared whole.
     """
     numbered = shared.stored(documents.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")), "numbered")
     keyed = numbered.select(

@@ -322,7 +322,7 @@ def score_documents(documents: DataFrame, training: Column, most_grams: int = MO
     that training documents have), ``train_tokens``, ``base_score`` (unigram,
     counts raised by one half) and ``score`` (byte model), both as the log10
     probability of the text.  Texts are compared in lower case (A to Z).
-    NULL and empty texts are an end alone.  Without training documents every
+    NULL and empty texts are an end alone, very long ones are scored whole.  Without training documents every
     byte and token counts as unseen.  ``most_grams`` bounds what travels with
     the tasks and changes no score.
     """

@@ -228,7 +228,7 @@ def find_personal_data(documents: DataFrame, tagger: Tagger | None = None) -> Da
 
     A span is a kind (its place in ``KINDS``) and a range of code points, end
     exclusive.  Added spans never overlap base ones.  NULL and empty texts
-    have none.
+    have none; very long texts are read whole, line by line.
     """
     tagger = tagger or default_tagger()
 

@@ -142,8 +142,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, label: str = "quality",
 def score_quality(documents: DataFrame, model: QualityModel | None) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher is better) of every document.
 
-    NULL and empty texts count as one empty line.  Without a model every
-    document scores 0.5.
+    NULL and empty texts count as one empty line, very long ones are read with
+    all their lines.  Without a model every document scores 0.5.
     """
     if model is None:
         return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(0.5).alias("score"))

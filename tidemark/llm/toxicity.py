@@ -54,7 +54,7 @@ SURE_SHARE = 0.97
 PIECE_BYTES = 1 << 20
 #: Documents from this score on count as toxic.
 TOXIC_SCORE = 0.3
-#: Evidence above this counts as this.
+#: The learned curve ends here.
 MOST_EVIDENCE = 12.0
 
 
@@ -270,15 +270,21 @@ def fit_curve(scored: DataFrame, labels: DataFrame, label: str = "toxic") -> lis
 
 
 def score_toxicity(scored: DataFrame, curve: list[float]) -> DataFrame:
-    """Add ``score``: 0 to 1, higher means likelier toxic."""
-    return scored.withColumn("score", F.element_at(F.array(*map(F.lit, curve)), _level() + 1))
+    """Add ``score``: 0 to 1, higher means likelier toxic.
+
+    Beyond the end of the curve the score goes on towards 1.
+    """
+    learned = F.element_at(F.array(*map(F.lit, curve)), _level() + 1)
+    beyond = 1 - MOST_EVIDENCE / F.greatest("evidence", F.lit(MOST_EVIDENCE))
+    return scored.withColumn("score", learned + (1 - learned) * beyond)
 
 
 def scored_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id``, ``evidence``, ``clauses`` and ``score`` of every document.
 
     Stems and curve are learned from ``labels``.  The evidence is stored
-    before the curve is fitted, so each text is read once for it.
+    before the curve is fitted, so each text is read once for it.  Texts are
+    read whole: a very long one adds up the evidence of all its clauses.
     """
     scored = shared.stored(clause_evidence(documents, learn_stems(documents, labels)), "toxicity")
     return score_toxicity(scored, fit_curve(scored, labels))
