@@ -58,6 +58,22 @@ def test_a_write_that_died_is_not_read_and_a_whole_one_replaces_all(spark, scrat
     assert rows(store.read("t")) == rows(frame(["z"], 9).union(frame(["y"], 8)))
 
 
+def test_a_large_bucket_is_written_by_several_tasks(spark, scratch):
+    store = TableStore(spark, scratch)
+    batch = spark.range(0, 40_000, 1, 8).select(F.lit("a").alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("v"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "500k")
+    try:
+        whole = store.upsert("t", "k", batch, lambda old: replace_by_key(old, batch, ["k"]))
+        again = store.write_in_buckets("t", "k", batch)
+    finally:
+        spark.conf.set(size, before)
+    for path in (whole, again):
+        assert len(list(Path(path).rglob("*.parquet"))) > 2
+        assert rows(spark.read.parquet(path).select("k", "v")) == rows(batch)
+
+
 def test_a_stream_reads_only_the_named_export(spark, scratch):
     for name in ("feed.parquet", "feed-2.parquet", "feed_next.parquet"):
         spark.createDataFrame([(name,)], "name string").write.parquet(f"{scratch}/{name}")

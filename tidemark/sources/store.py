@@ -117,6 +117,17 @@ class TableStore:
         return path
 
     # -- tables in buckets -----------------------------------------------
+    def _write_buckets(self, path: str, key: str, df: DataFrame, buckets: int) -> str:
+        """Write ``df`` to ``path`` with a folder for each bucket.
+
+        Writing sorts a task's rows by bucket, so a task must not get more of
+        them as the table grows: adaptive execution deals a large bucket to
+        several tasks, each with a file of its own, and small ones to one task.
+        """
+        laid_out = df.withColumn(BUCKET, bucket_of(key, buckets)).hint("rebalance", BUCKET)
+        laid_out.write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
+        return path
+
     def write_in_buckets(self, name: str, key: str, df: DataFrame) -> str:
         """Write ``df`` whole as the next version, laid out in buckets, so that later upserts touch few files.
 
@@ -126,10 +137,7 @@ class TableStore:
         if not rows:  # without a row there would be no bucket, and so no schema
             return self.write(name, df)
         buckets = max(LEAST_BUCKETS, rows // ROWS_PER_BUCKET)
-        path = self._next(name, "v")
-        laid_out = df.withColumn(BUCKET, bucket_of(key, buckets)).repartition(buckets, BUCKET)
-        laid_out.write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
-        return path
+        return self._write_buckets(self._next(name, "v"), key, df, buckets)
 
     def upsert(self, name: str, key: str, batch: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> str:
         """Apply ``merge`` to the buckets that hold keys of ``batch`` and write those alone.
@@ -148,11 +156,7 @@ class TableStore:
         if partial:
             paths = [path for part, path in stored.items() if part in touched]
             current = self.spark.read.schema(batch.schema).parquet(*paths) if paths else current.limit(0)
-        path = self._next(name, "u" if partial else "v")
-        merged = merge(current).withColumn(BUCKET, bucket_of(key, buckets))
-        # One task and file for each bucket.
-        merged.repartition(len(touched) if partial else buckets, BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
-        return path
+        return self._write_buckets(self._next(name, "u" if partial else "v"), key, merge(current), buckets)
 
     # -- partitioned tables ----------------------------------------------
     def partitioned_dir(self, name: str) -> str | None:
