@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tidemark.llm import contamination, exact_dedup, near_duplicates, toxicity
+from tidemark.llm import contamination, exact_dedup, near_duplicates, shared, toxicity
 from tidemark.llm.text import texts_of
 
 
@@ -95,6 +95,25 @@ def test_filters_keep_clean_documents_and_their_columns(spark):
         assert kept.columns == documents.columns and sorted(r.doc_id for r in kept.collect()) == expected
 
 
+def test_texts_that_resemble_no_other_stay_in_place(spark, monkeypatch):
+    plans, stored, limit = {}, shared.stored, "spark.sql.autoBroadcastJoinThreshold"
+
+    def noting(df, purpose):
+        plans[purpose] = df._jdf.queryExecution().executedPlan().toString()
+        return stored(df, purpose)
+
+    monkeypatch.setattr(shared, "stored", noting)
+    rows = [(i, " ".join(f"w{i * 40 + k}" for k in range(40))) for i in range(9)]
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as with more ids than Spark sends to every task by itself
+    try:
+        found = near_duplicates.near_duplicates(spark.createDataFrame([*rows, (9, rows[0][1] + " end")], "doc_id long, text string"))
+        assert sorted((r.doc_id, r.class_id) for r in found.collect()) == [(i, i % 9) for i in range(10)]
+    finally:
+        spark.conf.set(limit, before)
+    assert "BroadcastHashJoin" in plans["bodies"] and "SortMergeJoin" not in plans["bodies"]
+
+
 @pytest.mark.parametrize("folder", ["sf0001", "odd"])
 def test_the_pipeline_packs_what_every_stage_kept(spark, request, folder):
     data = request.getfixturevalue(folder)

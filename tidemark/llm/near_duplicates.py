@@ -317,7 +317,7 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, id_col
     buckets = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("order").alias("least")).where("size > 1")
     members = banded.join(buckets, "bucket").select("bucket", "node", (F.col("order") == F.col("least")).alias("leads"))
     members = shared.stored(members, "buckets")
-    wanted = members.select("node").distinct()
+    wanted = shared.distinct_ids(members.select("node"), "wanted")
     bodies = shared.stored(
         texts.select(F.col("id").alias("node"), "text").join(wanted, "node", "left_semi").dropDuplicates(["node"]), "bodies"
     )

@@ -35,13 +35,17 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("file:") else f"file://{uri}")
 
 
-def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose ``doc_id`` is not in ``dropped`` (one ``doc_id`` column), with their own columns.
+def distinct_ids(ids: DataFrame, purpose: str) -> DataFrame:
+    """The distinct rows of a column of ids, to join documents with.
 
     Up to ``BROADCAST_IDS`` ids travel to every task, so documents stay where
     they are; more are joined by shuffling both sides.
     """
-    ids = stored(dropped.select(F.col("doc_id").alias("__dropped")).distinct(), "dropped")
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
+    ids = stored(ids.distinct(), purpose)
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
+def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Documents whose ``doc_id`` is not in ``dropped`` (one ``doc_id`` column), with their own columns."""
+    ids = distinct_ids(dropped.select(F.col("doc_id").alias("__dropped")), "dropped")
     return documents.join(ids, documents["doc_id"] == ids["__dropped"], "left_anti")
