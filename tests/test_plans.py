@@ -64,3 +64,14 @@ def test_counted_batch_keys_are_broadcast(spark, sf0001):
     batch = target.limit(10)
     plan = formatted(replace_by_key(target, batch, ["Id"], batch_key_count=10))
     assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
+
+
+def test_many_batch_keys_do_not_sort_the_target(spark, sf0001):
+    from tidemark.operators.upsert import replace_by_key
+
+    target = load(spark, sf0001, "raw_opportunities")
+    batch = target.limit(10)
+    merged = replace_by_key(target, batch, ["Id"], batch_key_count=10, broadcast_key_limit=9)
+    plan = formatted(merged)
+    assert "ShuffledHashJoin" in plan and "LeftAnti" in plan and "Sort " not in plan
+    assert merged.count() == replace_by_key(target, batch, ["Id"], batch_key_count=10).count()

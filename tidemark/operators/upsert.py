@@ -30,14 +30,16 @@ def replace_by_key(
     The anti-join carries only the batch's distinct keys.  When the caller
     knows that count (a materialised batch) and it is within
     ``broadcast_key_limit``, the key set is broadcast, so the target streams
-    through without a shuffle; otherwise both sides shuffle on the key.
+    through without a shuffle; otherwise both sides shuffle on the key.  Beyond
+    the limit a task looks its share of the target up in its share of the keys:
+    it holds keys alone, where a sort would hold whole target rows.
     """
     keys = list(keys)
     not_null = F.lit(True)
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
     batch_keys = batch.select(*keys).where(not_null).distinct()
-    if batch_key_count is not None and batch_key_count <= broadcast_key_limit:
-        batch_keys = F.broadcast(batch_keys)
+    if batch_key_count is not None:
+        batch_keys = batch_keys.hint("broadcast" if batch_key_count <= broadcast_key_limit else "shuffle_hash")
     kept = target.join(batch_keys, on=keys, how="left_anti")
     return kept.unionByName(batch.select(*target.columns))
